@@ -96,17 +96,17 @@ class BuildLog:
         log = self._table()
         if log is None:
             return None
-        rows = (
-            log.where((F.col("table_name") == table) & (F.col("run_id") == run_id))
-            .orderBy(F.col("logged_at").desc())
-            .limit(3)
-            .collect()
-        )
+        rows = log.where((F.col("table_name") == table) & (F.col("run_id") == run_id)).collect()
         if not rows:
             return None
         rank = {PREPARED: 0, PUBLISHING: 1, COMMITTED: 2}
-        row = max(rows, key=lambda r: rank[r.phase])
-        return _LogEntry(row.phase, row.rows_written, row.rows_total, json.loads(row.detail or "{}"))
+        rows = sorted(rows, key=lambda r: (rank[r.phase], r.logged_at))
+        detail: dict = {}
+        for r in rows:
+            detail.update(json.loads(r.detail or "{}"))
+        last = rows[-1]
+        written = next((r.rows_written for r in reversed(rows) if r.rows_written is not None), None)
+        return _LogEntry(last.phase, written, last.rows_total, detail)
 
     def ever_committed(self, table: str) -> bool:
         log = self._table()
