@@ -40,6 +40,7 @@ from tidemart.plans import models as M
 from tidemart.plans.models import HIGH_WATER, MODELS, NEW_KEYS, NEW_NAMES, Model
 from tidemart.sources.tables import (
     append_rows,
+    counted,
     distinct_values,
     drop_partitions,
     overwrite_partitions,
@@ -108,6 +109,19 @@ class BuildLog:
         written = next((r.rows_written for r in reversed(rows) if r.rows_written is not None), None)
         return _LogEntry(last.phase, written, last.rows_total, detail)
 
+    def last_total(self, table: str) -> int | None:
+        """Row total recorded by the table's latest commit, if any."""
+        log = self._table()
+        if log is None:
+            return None
+        rows = (
+            log.where((F.col("table_name") == table) & (F.col("phase") == COMMITTED))
+            .orderBy(F.col("logged_at").desc())
+            .limit(1)
+            .collect()
+        )
+        return rows[0].rows_total if rows else None
+
     def ever_committed(self, table: str) -> bool:
         log = self._table()
         if log is None:
@@ -184,9 +198,11 @@ def read_model(wh: Warehouse, model: Model) -> DataFrame:
     return wh.mart(model.name).select(*model.columns)
 
 
-def _materialize(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _materialize_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` to a scratch folder (replacing it); rows written."""
+    out, obs = counted(df)
+    out.write.mode("overwrite").parquet(path)
+    return int(obs.get["rows"])
 
 
 def high_water_mark(stored: DataFrame, column: str) -> int | None:
@@ -275,16 +291,18 @@ class MartBuilder:
             return self._upsert(model, name, entry)
         return self._insert_new(model, name, entry)
 
-    def _commit(self, model: Model, name: str, written: int) -> tuple[str, int, int]:
-        total = self.spark.table(name).count()
+    def _commit(self, model: Model, name: str, written: int, total: int) -> tuple[str, int, int]:
         self._record(model.name, COMMITTED, written, total)
         return model.name, written, total
 
     def _first_build(self, model: Model, name: str) -> tuple[str, int, int]:
-        replace_table(self.spark, name, full_result(model, self.wh, self.run_ts), model)
-        total = self.spark.table(name).count()
-        self._record(model.name, COMMITTED, total, total)
-        return model.name, total, total
+        total = replace_table(self.spark, name, full_result(model, self.wh, self.run_ts), model)
+        return self._commit(model, name, total, total)
+
+    def _stored_rows(self, model: Model, name: str) -> int:
+        """Rows of a committed table: its last committed total, or a count."""
+        total = self.log.last_total(model.name)
+        return total if total is not None else self.spark.table(name).count()
 
     def _insert_new(self, model: Model, name: str, entry: _LogEntry | None) -> tuple[str, int, int]:
         path = self.scratch(model.name, "delta")
@@ -297,59 +315,79 @@ class MartBuilder:
                 delta = full.join(stored.select(*model.key), list(model.key), "left_anti")
             else:
                 raise ValueError(model.rule)
-            delta = _materialize(delta.select(*model.columns), path)
-            written = delta.count()
-            self._record(model.name, PREPARED, written)
-            entry = _LogEntry(PREPARED, written, None, {})
-        delta = self.spark.read.parquet(path)
-        if entry.phase == PUBLISHING:
-            # An earlier attempt may have appended part of the delta; rows
-            # of one key are written together, so skip the keys now stored.
-            stored_keys = read_model(self.wh, model).select(*model.key)
-            delta = delta.join(stored_keys.distinct(), list(model.key), "left_anti")
-        self._record(model.name, PUBLISHING, entry.rows_written)
-        append_rows(self.spark, name, delta, model)
-        return self._commit(model, name, entry.rows_written)
+            written = _materialize_counted(delta.select(*model.columns), path)
+            before = self._stored_rows(model, name)
+            self._record(model.name, PREPARED, written, detail={"stored_before": before})
+            entry = _LogEntry(PREPARED, written, None, {"stored_before": before})
+        total = entry.detail["stored_before"] + entry.rows_written
+        if entry.rows_written:
+            delta = self.spark.read.parquet(path)
+            if entry.phase == PUBLISHING:
+                # An earlier attempt may have appended part of the delta; rows
+                # of one key are written together, so skip the keys now stored.
+                stored_keys = read_model(self.wh, model).select(*model.key)
+                delta = delta.join(stored_keys.distinct(), list(model.key), "left_anti")
+            self._record(model.name, PUBLISHING, entry.rows_written)
+            append_rows(self.spark, name, delta, model)
+        return self._commit(model, name, entry.rows_written, total)
 
     def _upsert(self, model: Model, name: str, entry: _LogEntry | None) -> tuple[str, int, int]:
         part = model.layout.partition
         key = list(model.key)
         path = self.scratch(model.name, "rewrite")
         if entry is None:
-            stored = self.spark.table(name)
-            full = full_result(model, self.wh, self.run_ts)
-            mark = high_water_mark(stored, model.high_water)
-            delta = delta_after_mark(full, model.high_water, mark)
-            delta = _materialize(
-                with_partition_column(delta, model.layout).select(*table_columns(model)),
-                self.scratch(model.name, "delta"),
-            )
-            _check_single_match(delta, stored, key, model.name)
-            delta_keys = delta.select(*key).distinct()
-            replaced = stored.join(delta_keys, key, "left_semi")
-            touched = set(distinct_values(replaced, part)) | set(distinct_values(delta, part))
-            kept = stored.where(
-                F.col(part).isin([v for v in touched if v is not None])
-                | (F.col(part).isNull() if None in touched else F.lit(False))
-            ).join(delta_keys, key, "left_anti")
-            rewrite = _materialize(kept.select(*table_columns(model)).unionByName(delta), path)
-            emptied = sorted(
-                (touched - set(distinct_values(rewrite, part))), key=lambda v: (v is None, str(v))
-            )
-            written = delta.count()
-            self._record(
-                model.name,
-                PREPARED,
-                written,
-                detail={"emptied": [None if v is None else str(v) for v in emptied], "mark": mark},
-            )
-            entry = _LogEntry(PREPARED, written, None, {"emptied": emptied, "mark": mark})
-        self._record(model.name, PUBLISHING, entry.rows_written)
-        rewrite = self.spark.read.parquet(path)
-        if rewrite.limit(1).count() > 0:
+            entry = self._prepare_upsert(model, name, path)
+        total = entry.detail["stored_before"] + entry.rows_written - entry.detail["replaced"]
+        if entry.rows_written:
+            self._record(model.name, PUBLISHING, entry.rows_written)
+            rewrite = self.spark.read.parquet(path)
             overwrite_partitions(self.spark, name, rewrite.select(*model.columns), model)
-        drop_partitions(self.spark, name, part, entry.detail.get("emptied", []))
-        return self._commit(model, name, entry.rows_written)
+            drop_partitions(self.spark, name, part, entry.detail.get("emptied", []))
+        return self._commit(model, name, entry.rows_written, total)
+
+    def _prepare_upsert(self, model: Model, name: str, path: str) -> _LogEntry:
+        """Write the new content of every partition the delta touches to scratch.
+
+        Touched partitions are those of the new rows and those of the stored
+        rows they replace; the new content is the touched partitions' stored
+        rows minus the replaced ones, plus the new rows. Partitions left
+        empty (a replaced row moved out) are recorded to be dropped.
+        """
+        part = model.layout.partition
+        key = list(model.key)
+        stored = self.spark.table(name)
+        mark = high_water_mark(stored, model.high_water)
+        full = full_result(model, self.wh, self.run_ts)
+        delta = with_partition_column(delta_after_mark(full, model.high_water, mark), model.layout)
+        delta_path = self.scratch(model.name, "delta")
+        written = _materialize_counted(delta.select(*table_columns(model)), delta_path)
+        delta = self.spark.read.parquet(delta_path)
+        detail: dict = {"mark": mark, "stored_before": self._stored_rows(model, name)}
+        if written == 0:
+            detail.update(replaced=0, emptied=[])
+            self._record(model.name, PREPARED, 0, detail=detail)
+            return _LogEntry(PREPARED, 0, None, detail)
+        _check_single_match(delta, stored, key, model.name)
+        delta_keys = delta.select(*key).distinct()
+        replaced_path = self.scratch(model.name, "replaced")
+        replaced_n = _materialize_counted(
+            stored.join(delta_keys, key, "left_semi").select(*key, part), replaced_path
+        )
+        replaced = self.spark.read.parquet(replaced_path)
+        touched = set(distinct_values(replaced, part)) | set(distinct_values(delta, part))
+        in_touched = F.col(part).isin([v for v in touched if v is not None])
+        if None in touched:
+            in_touched = in_touched | F.col(part).isNull()
+        kept = stored.where(in_touched).join(delta_keys, key, "left_anti")
+        _materialize_counted(kept.select(*table_columns(model)).unionByName(delta), path)
+        emptied = touched - set(distinct_values(self.spark.read.parquet(path), part))
+        detail.update(
+            replaced=replaced_n,
+            emptied=sorted((None if v is None else str(v)) for v in emptied if v is not None)
+            + ([None] if None in emptied else []),
+        )
+        self._record(model.name, PREPARED, written, detail=detail)
+        return _LogEntry(PREPARED, written, None, detail)
 
 
 def build_mart(wh: Warehouse, run_ts: datetime) -> DataFrame:

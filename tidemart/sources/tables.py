@@ -15,9 +15,10 @@ part-way leaves whole keys behind, never part of one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.plans.models import Layout, Model
@@ -31,6 +32,15 @@ def with_partition_column(df: DataFrame, layout: Layout) -> DataFrame:
     return df
 
 
+def write_parallelism(spark: SparkSession) -> int:
+    """Tasks for a partitioned or clustered write: the session's shuffle parallelism.
+
+    Given explicitly, so adaptive execution cannot merge a small delta that
+    spans many partition folders into a single task writing them one by one.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def arrange(df: DataFrame, model: Model) -> DataFrame:
     """Distribute and sort rows for writing in the model's layout."""
     layout = model.layout
@@ -41,10 +51,17 @@ def arrange(df: DataFrame, model: Model) -> DataFrame:
         return df.sortWithinPartitions(*layout.cluster_by) if layout.cluster_by else df
     order = ([layout.partition] if layout.partition else []) + list(layout.cluster_by)
     if order:
-        return df.repartitionByRange(*order, *model.key).sortWithinPartitions(*order)
+        n = write_parallelism(df.sparkSession)
+        return df.repartitionByRange(n, *order, *model.key).sortWithinPartitions(*order)
     return df.repartition(*model.key)
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row count observed while it is written (read ``obs.get['rows']``)."""
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
 def table_columns(model: Model) -> list[str]:
     """Stored column order: model columns, then a helper partition column if any."""
     cols = list(model.columns)
@@ -53,10 +70,11 @@ def table_columns(model: Model) -> list[str]:
     return cols
 
 
-def replace_table(spark: SparkSession, name: str, df: DataFrame, model: Model) -> None:
-    """Create or replace a table from ``df`` with the model's layout."""
+def replace_table(spark: SparkSession, name: str, df: DataFrame, model: Model) -> int:
+    """Create or replace a table from ``df`` with the model's layout; rows written."""
     layout = model.layout
-    writer = arrange(df, model).select(*table_columns(model)).write.format("parquet")
+    out, obs = counted(arrange(df, model).select(*table_columns(model)))
+    writer = out.write.format("parquet")
     writer = writer.mode("overwrite").option("comment", f"{model.name}: star schema table")
     if layout.partition:
         writer = writer.partitionBy(layout.partition)
@@ -66,16 +84,18 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, model: Model) -
         if layout.cluster_by:
             writer = writer.sortBy(*layout.cluster_by)
     writer.saveAsTable(name)
+    return int(obs.get["rows"])
 
 
 def _stored_order(spark: SparkSession, name: str) -> list[str]:
     return spark.table(name).columns
 
 
-def append_rows(spark: SparkSession, name: str, df: DataFrame, model: Model) -> None:
-    """Append rows to an existing table, keeping its layout."""
-    arranged = arrange(df, model)
-    arranged.select(*_stored_order(spark, name)).write.insertInto(name)
+def append_rows(spark: SparkSession, name: str, df: DataFrame, model: Model) -> int:
+    """Append rows to an existing table, keeping its layout; rows appended."""
+    out, obs = counted(arrange(df, model).select(*_stored_order(spark, name)))
+    out.write.insertInto(name)
+    return int(obs.get["rows"])
 
 
 def overwrite_partitions(spark: SparkSession, name: str, df: DataFrame, model: Model) -> None:
