@@ -253,12 +253,13 @@ class MartBuilder:
         *,
         full_refresh: bool = False,
         on_step: Callable[[str, str], None] | None = None,
+        run_kind: str | None = None,
     ) -> None:
         self.wh = wh
         self.spark: SparkSession = wh.spark
         self.run_ts = run_ts
         self.full_refresh = full_refresh
-        self.run_id = run_id_of(run_ts, "full" if full_refresh else "build")
+        self.run_id = run_id_of(run_ts, run_kind or ("full" if full_refresh else "build"))
         self.log = BuildLog(wh)
         self.on_step = on_step
 
