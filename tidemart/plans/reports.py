@@ -42,8 +42,12 @@ def payments_of_orders(wh: Warehouse, order_ids: Sequence[str | None]) -> DataFr
     """Stored payment rows whose order id equals one of ``order_ids`` exactly.
 
     The filter is on the bucket column, so the scan reads only the buckets
-    the ids hash to. NULL ids match nothing.
+    the ids hash to. NULL ids match nothing. Spark drops the bucketed scan
+    of a plan that has no join or aggregation on the bucket column, and with
+    it the bucket pruning, unless ``autoBucketedScan`` is off; point lookups
+    want it off, so this sets it for the session.
     """
+    wh.spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     ids = sorted({i for i in order_ids if i is not None})
     stored = wh.mart(M.ORDER_PAYMENTS_FACT.name)
     return stored.where(F.col("order_id").isin(ids)).select(*M.ORDER_PAYMENTS_FACT.columns)
