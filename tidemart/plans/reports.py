@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemart.plans import models as M
+from tidemart.functions.columns import utc_date
 from tidemart.plans.build import BuildLog, mark_literal, read_model, run_id_of
 from tidemart.sources.warehouse import Warehouse
 
@@ -77,3 +78,25 @@ def late_orders(wh: Warehouse, run_ts) -> DataFrame:
     return skipped.join(stored_ids, "order_id", "left_anti").select(
         "order_id", "order_purchase_timestamp", high_water.alias("high_water")
     )
+
+
+def late_items(wh: Warehouse, run_ts) -> DataFrame:
+    """Staged item lines a run did not load because their date was not after the stored mark.
+
+    One row per staged line whose UTC shipping date is NULL or at or before
+    the date mark the run used, and whose (order, item number) is absent
+    from the item fact: ``order_id``, ``order_item_id``,
+    ``shipping_limit_date`` (the date) and ``high_water`` (the mark).
+    """
+    entry = BuildLog(wh).latest(M.ORDER_ITEMS_FACT.name, run_id_of(run_ts))
+    if entry is None or "mark" not in entry.detail:
+        raise ValueError("the run did not update the item fact incrementally")
+    high_water = mark_literal(entry.detail["mark"], T.DateType())
+    day = utc_date("shipping_limit_date")
+    staged = wh.staging("stg_order_items_dataset")
+    skipped = staged.where(day.isNull() | high_water.isNull() | (day <= high_water))
+    key = ["order_id", "order_item_id"]
+    stored = read_model(wh, M.ORDER_ITEMS_FACT).select(*key).distinct()
+    return skipped.join(stored, key, "left_anti").select(
+        *key, day.alias("shipping_limit_date"), high_water.alias("high_water")
+    )
