@@ -29,7 +29,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,6 +214,34 @@ def high_water_mark(stored: DataFrame, column: str) -> int | None:
     return stored.agg(value).first()[0]
 
 
+def partition_values(spark: SparkSession, name: str, column: str) -> list[str]:
+    """Non-NULL values of a partition column, from the catalog (no data is read)."""
+    prefix = f"{column}="
+    out = []
+    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        for part in row[0].split("/"):
+            if part.startswith(prefix) and part[len(prefix):] != "__HIVE_DEFAULT_PARTITION__":
+                out.append(part[len(prefix):])
+    return out
+
+
+def stored_mark(spark: SparkSession, name: str, model: Model) -> int | None:
+    """The stored high-water mark, reading only the newest partition.
+
+    The partition column is the UTC date of the mark column (or the mark
+    column itself), so the largest value lies in the largest partition.
+    """
+    part = model.layout.partition
+    days = partition_values(spark, name, part)
+    if not days:
+        return None
+    newest = max(date.fromisoformat(d) for d in days)
+    stored = spark.table(name)
+    mark = high_water_mark(stored.where(F.col(part) == F.lit(newest)), model.high_water)
+    # An emptied newest partition left behind by another writer: scan it all.
+    return mark if mark is not None else high_water_mark(stored, model.high_water)
+
+
 def mark_literal(mark: int | None, dtype: T.DataType):
     """The column literal of a mark returned by :func:`high_water_mark`."""
     if mark is None:
@@ -231,14 +259,11 @@ def delta_after_mark(full: DataFrame, column: str, mark: int | None) -> DataFram
 
 
 def _check_single_match(delta: DataFrame, stored: DataFrame, key: list[str], table: str) -> None:
-    several = (
-        delta.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .join(stored.select(*key).distinct(), key, "left_semi")
-        .limit(1)
-        .collect()
-    )
+    """Fail when several new rows share a key that a stored row holds."""
+    repeated = delta.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    if repeated.limit(1).count() == 0:
+        return
+    several = repeated.join(stored.select(*key).distinct(), key, "left_semi").limit(1).collect()
     if several:
         raise ValueError(f"{table}: several new rows match one stored row: {several[0].asDict()}")
 
@@ -297,7 +322,8 @@ class MartBuilder:
         return model.name, written, total
 
     def _first_build(self, model: Model, name: str) -> tuple[str, int, int]:
-        total = replace_table(self.spark, name, full_result(model, self.wh, self.run_ts), model)
+        rows = full_result(model, self.wh, self.run_ts)
+        total = replace_table(self.spark, name, rows, model, self.wh.buckets.get(model.name))
         return self._commit(model, name, total, total)
 
     def _stored_rows(self, model: Model, name: str) -> int:
@@ -357,7 +383,7 @@ class MartBuilder:
         part = model.layout.partition
         key = list(model.key)
         stored = self.spark.table(name)
-        mark = high_water_mark(stored, model.high_water)
+        mark = stored_mark(self.spark, name, model)
         full = full_result(model, self.wh, self.run_ts)
         delta = with_partition_column(delta_after_mark(full, model.high_water, mark), model.layout)
         delta_path = self.scratch(model.name, "delta")

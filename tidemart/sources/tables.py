@@ -41,13 +41,13 @@ def write_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def arrange(df: DataFrame, model: Model) -> DataFrame:
+def arrange(df: DataFrame, model: Model, bucket_count: int | None = None) -> DataFrame:
     """Distribute and sort rows for writing in the model's layout."""
     layout = model.layout
     df = with_partition_column(df, layout)
     if layout.buckets is not None:
         count, column = layout.buckets
-        df = df.repartition(count, column)
+        df = df.repartition(bucket_count or count, column)
         return df.sortWithinPartitions(*layout.cluster_by) if layout.cluster_by else df
     order = ([layout.partition] if layout.partition else []) + list(layout.cluster_by)
     if order:
@@ -70,17 +70,23 @@ def table_columns(model: Model) -> list[str]:
     return cols
 
 
-def replace_table(spark: SparkSession, name: str, df: DataFrame, model: Model) -> int:
-    """Create or replace a table from ``df`` with the model's layout; rows written."""
+def replace_table(
+    spark: SparkSession, name: str, df: DataFrame, model: Model, bucket_count: int | None = None
+) -> int:
+    """Create or replace a table from ``df`` with the model's layout; rows written.
+
+    ``bucket_count`` overrides the layout's bucket count for a new table;
+    later appends keep the count the table was created with.
+    """
     layout = model.layout
-    out, obs = counted(arrange(df, model).select(*table_columns(model)))
+    out, obs = counted(arrange(df, model, bucket_count).select(*table_columns(model)))
     writer = out.write.format("parquet")
     writer = writer.mode("overwrite").option("comment", f"{model.name}: star schema table")
     if layout.partition:
         writer = writer.partitionBy(layout.partition)
     if layout.buckets is not None:
         count, column = layout.buckets
-        writer = writer.bucketBy(count, column)
+        writer = writer.bucketBy(bucket_count or count, column)
         if layout.cluster_by:
             writer = writer.sortBy(*layout.cluster_by)
     writer.saveAsTable(name)
@@ -91,9 +97,18 @@ def _stored_order(spark: SparkSession, name: str) -> list[str]:
     return spark.table(name).columns
 
 
+def stored_bucket_count(spark: SparkSession, name: str) -> int | None:
+    """Bucket count a table was created with, from the catalog."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row[0] == "Num Buckets" and row[1]:
+            return int(row[1])
+    return None
+
+
 def append_rows(spark: SparkSession, name: str, df: DataFrame, model: Model) -> int:
     """Append rows to an existing table, keeping its layout; rows appended."""
-    out, obs = counted(arrange(df, model).select(*_stored_order(spark, name)))
+    buckets = stored_bucket_count(spark, name) if model.layout.buckets else None
+    out, obs = counted(arrange(df, model, buckets).select(*_stored_order(spark, name)))
     out.write.insertInto(name)
     return int(obs.get["rows"])
 

@@ -16,8 +16,8 @@ from __future__ import annotations
 import contextlib
 import re
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,12 +63,18 @@ def session_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Names and places of the staging and mart databases."""
+    """Names and places of the staging and mart databases.
+
+    ``buckets`` overrides, per mart table, the bucket count a bucketed table
+    is created with (size it to the table: a bucket should stay a few
+    hundred megabytes per file).
+    """
 
     spark: SparkSession
     staging_db: str = "raw_ecommerce"
     mart_db: str = "mod_ecommerce"
     location: str | None = None
+    buckets: Mapping[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         _check_ident(self.staging_db)
@@ -80,6 +86,9 @@ class Warehouse:
         tag = uuid.uuid4().hex[:12]
         return cls(spark, f"{prefix}_stg_{tag}", f"{prefix}_mart_{tag}")
 
+    def with_databases(self, staging_db: str, mart_db: str) -> Warehouse:
+        return Warehouse(self.spark, staging_db, mart_db, self.location, self.buckets)
+
     # --- databases -----------------------------------------------------
     def create(self) -> Warehouse:
         for db, comment in (

@@ -64,7 +64,7 @@ def ingest_orders_stream(
 
 def _stream_warehouse(wh: Warehouse) -> Warehouse:
     """Same mart; a staging database of its own that holds the current micro-batch."""
-    return Warehouse(wh.spark, f"{wh.mart_db}_stream_stg", wh.mart_db, wh.location)
+    return wh.with_databases(f"{wh.mart_db}_stream_stg", wh.mart_db)
 
 
 def _batch_time(batch_id: int) -> datetime:
