@@ -350,10 +350,12 @@ class MartBuilder:
         if entry.rows_written:
             delta = self.spark.read.parquet(path)
             if entry.phase == PUBLISHING:
-                # An earlier attempt may have appended part of the delta; rows
-                # of one key are written together, so skip the keys now stored.
-                stored_keys = read_model(self.wh, model).select(*model.key)
-                delta = delta.join(stored_keys.distinct(), list(model.key), "left_anti")
+                # An earlier attempt may have appended part of the delta. No
+                # delta key was stored before it, so the stored rows with a
+                # delta key are exactly what it appended: append the rest.
+                keys = delta.select(*model.key).distinct()
+                present = read_model(self.wh, model).join(keys, list(model.key), "left_semi")
+                delta = delta.exceptAll(present)
             self._record(model.name, PUBLISHING, entry.rows_written)
             append_rows(self.spark, name, delta, model)
         return self._commit(model, name, entry.rows_written, total)

@@ -7,10 +7,9 @@
 * bucketed tables are hash-distributed into exactly their bucket count, so
   every write adds one sorted file per bucket;
 * other clustered tables are range-distributed and sorted on the cluster
-  columns, which makes Parquet min/max statistics selective.
-
-Rows sharing a key always land in the same file, so an append that stops
-part-way leaves whole keys behind, never part of one.
+  columns, which makes Parquet min/max statistics selective;
+* the rest are written as the plan leaves them, so a key holding a large
+  share of the rows is never funnelled into one task.
 """
 
 from __future__ import annotations
@@ -53,7 +52,7 @@ def arrange(df: DataFrame, model: Model, bucket_count: int | None = None) -> Dat
     if order:
         n = write_parallelism(df.sparkSession)
         return df.repartitionByRange(n, *order, *model.key).sortWithinPartitions(*order)
-    return df.repartition(*model.key)
+    return df
 
 
 def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
