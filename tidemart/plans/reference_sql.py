@@ -322,3 +322,197 @@ REFERENCE_SQL = {
     "check_between": CHECK_BETWEEN,
     "suite_staging": SUITE_STAGING,
 }
+
+
+# --- whole-mart statements ------------------------------------------------------------
+# The category id is a fingerprint of the normalized name, so for counts of
+# NULL ids and repeated ids the name itself stands for it.
+
+CATEGORY_NAMES = f"""
+WITH t AS (
+  SELECT {_norm("product_category_name")} AS n, product_category_name_english AS e,
+         product_category_name AS raw
+  FROM product_category_name_translation_dataset
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY n ORDER BY e ASC NULLS FIRST, raw ASC NULLS FIRST) AS rn
+  FROM t
+)
+SELECT n AS product_category_name,
+       COALESCE({_norm("e")}, 'Unknown') AS product_category_name_translated
+FROM ranked WHERE rn = 1
+UNION ALL SELECT 'pc_gamer', 'PC Gamer'
+UNION ALL SELECT 'portateis_cozinha_e_preparadores_de_alimentos', 'Kitchen Food Processors'
+"""
+
+PRODUCT_ROWS = f"""
+WITH c AS ({CATEGORY_NAMES}
+), p AS ({STAGED_PRODUCTS}
+)
+SELECT p.product_id,
+       CASE WHEN c.product_category_name IS NULL THEN -1 ELSE 0 END AS category_found,
+       COALESCE(p.product_category_name, 'Unknown') AS product_category_name
+FROM p LEFT JOIN c ON {_norm("p.product_category_name")} = c.product_category_name
+"""
+
+_MART_TABLES = f"""
+dc AS ({CATEGORY_NAMES}
+), dp AS ({PRODUCT_ROWS}
+), du AS ({DIM_CUSTOMERS}
+), ds AS ({DIM_SELLERS}
+), dg AS ({DIM_GEOLOCATION}
+), fo AS ({ORDERS_FACT}
+), fr AS ({ORDERS_REVIEWS_FACT}
+), fi AS ({ORDER_ITEMS_FACT}
+), fp AS ({ORDER_PAYMENTS_FACT}
+)"""
+
+_MART_CHECKS = [
+    _unique("dim_product_category_translation", "product_category_name", "dc").replace(
+        "'product_category_name' AS column_name", "'product_category_id' AS column_name"),
+    _not_null("dim_product_category_translation", "product_category_name", "dc").replace(
+        "'product_category_name' AS column_name", "'product_category_id' AS column_name"),
+    _not_null("dim_product_category_translation", "product_category_name", "dc"),
+    _not_null("dim_product_category_translation", "product_category_name_translated", "dc"),
+    _unique("dim_products", "product_id", "dp"),
+    _not_null("dim_products", "product_id", "dp"),
+    _not_null("dim_products", "category_found", "dp").replace(
+        "'category_found' AS column_name", "'product_category_id' AS column_name"),
+    _not_null("dim_products", "product_category_name", "dp"),
+    _unique("dim_customers", "customer_id", "du"),
+    *[
+        _not_null("dim_customers", c, "du")
+        for c in ("customer_id", "customer_unique_id", "customer_city", "customer_state")
+    ],
+    _unique("dim_sellers", "seller_id", "ds"),
+    *[_not_null("dim_sellers", c, "ds") for c in ("seller_id", "seller_city", "seller_state")],
+    _unique("dim_geolocation", "geolocation_zip_code_prefix", "dg"),
+    *[
+        _not_null("dim_geolocation", c, "dg")
+        for c in ("geolocation_zip_code_prefix", "geolocation_city", "geolocation_state")
+    ],
+    _unique("orders_fact", "order_id", "fo"),
+    *[
+        _not_null("orders_fact", c, "fo")
+        for c in (
+            "order_id",
+            "customer_id",
+            "customer_unique_id",
+            "order_status",
+            "order_purchase_timestamp",
+        )
+    ],
+    "SELECT 'orders_fact' AS table_name, 'order_id' AS column_name, "
+    "'assert_unique_orders' AS check_name, (SELECT count(*) FROM (SELECT order_id FROM fo "
+    "GROUP BY order_id HAVING count(*) > 1)) AS failures",
+    "SELECT 'orders_fact' AS table_name, 'customer_id' AS column_name, "
+    "'missing_customers_test' AS check_name, (SELECT count(*) FROM fo "
+    "WHERE customer_id NOT IN (SELECT customer_id FROM du)) AS failures",
+    _unique("orders_reviews_fact", "review_id", "fr"),
+    *[
+        _not_null("orders_reviews_fact", c, "fr")
+        for c in ("review_id", "order_id", "review_score", "review_creation_date")
+    ],
+    *[
+        _not_null("order_items_fact", c, "fi")
+        for c in ("order_id", "product_id", "seller_id", "price", "freight_value")
+    ],
+    *[_not_null("order_payments_fact", c, "fp") for c in ("order_id", "payment_type", "payment_value")],
+]
+
+_STAGING_TABLES = f"""
+sc AS ({STAGED_CUSTOMERS}
+), sg AS ({STAGED_GEOLOCATION}
+), si AS ({STAGED_ORDER_ITEMS}
+), sp AS ({STAGED_ORDER_PAYMENTS}
+), sr AS ({STAGED_ORDER_REVIEWS}
+), so AS ({STAGED_ORDERS}
+), st AS ({STAGED_CATEGORY_TRANSLATION}
+), sd AS ({STAGED_PRODUCTS}
+), ss AS ({STAGED_SELLERS}
+)"""
+
+
+def _report(checks: list[str]) -> str:
+    body = "\n".join(("UNION ALL " if i else "") + q for i, q in enumerate(checks))
+    return (
+        f"SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures, "
+        f"failures = 0 AS passed FROM (\n{body}\n)"
+    )
+
+
+SUITE_MART = f"""
+WITH {_MART_TABLES}
+{_report(_MART_CHECKS)}
+"""
+
+RUN_CHECKS = f"""
+WITH {_STAGING_TABLES}, {_MART_TABLES}
+{_report(_STAGING_CHECKS + _MART_CHECKS)}
+"""
+
+CHECK_NOT_NULL = f"""
+WITH {_STAGING_TABLES}, {_MART_TABLES}
+SELECT table_name, column_name, failures AS null_rows FROM (
+{_report([q for q in _STAGING_CHECKS + _MART_CHECKS if "'not_null' AS check_name" in q])}
+)
+"""
+
+_ROW_COUNTS = f"""
+WITH {_MART_TABLES}
+SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM du) AS n
+UNION ALL SELECT 'dim_sellers', (SELECT count(*) FROM ds)
+UNION ALL SELECT 'dim_geolocation', (SELECT count(*) FROM dg)
+UNION ALL SELECT 'dim_product_category_translation', (SELECT count(*) FROM dc)
+UNION ALL SELECT 'dim_products', (SELECT count(*) FROM dp)
+UNION ALL SELECT 'orders_fact', (SELECT count(*) FROM fo)
+UNION ALL SELECT 'order_items_fact', (SELECT count(*) FROM fi)
+UNION ALL SELECT 'order_payments_fact', (SELECT count(*) FROM fp)
+UNION ALL SELECT 'orders_reviews_fact', (SELECT count(*) FROM fr)
+"""
+
+BUILD_MART = f"""
+SELECT table_name, CAST(n AS BIGINT) AS rows_written, CAST(n AS BIGINT) AS rows_total
+FROM ({_ROW_COUNTS})
+"""
+
+MART_FULL_REFRESH = f"""
+SELECT table_name, CAST(n AS BIGINT) AS row_count FROM ({_ROW_COUNTS})
+"""
+
+REFRESH_RERUN_UNCHANGED = f"""
+SELECT table_name, CAST(n AS BIGINT) AS rows_before, CAST(n AS BIGINT) AS rows_after,
+       TRUE AS unchanged
+FROM ({_ROW_COUNTS})
+"""
+
+INGEST_ALL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS source_table, 'stg_{t}' AS staging_table, count(*) AS rows FROM {t}"
+    for t in (
+        "customers_dataset",
+        "geolocation_dataset",
+        "orders_dataset",
+        "order_items_dataset",
+        "order_payments_dataset",
+        "order_reviews_dataset",
+        "products_dataset",
+        "sellers_dataset",
+        "product_category_name_translation_dataset",
+    )
+)
+
+STAGING_COLUMNS = _load("staging_columns")
+
+REFERENCE_SQL.update(
+    {
+        "staging_schema": STAGING_COLUMNS,
+        "suite_mart": SUITE_MART,
+        "run_checks": RUN_CHECKS,
+        "refresh_daily": RUN_CHECKS,
+        "check_not_null": CHECK_NOT_NULL,
+        "build_mart": BUILD_MART,
+        "mart_full_refresh": MART_FULL_REFRESH,
+        "refresh_rerun_unchanged": REFRESH_RERUN_UNCHANGED,
+        "ingest_all": INGEST_ALL,
+    }
+)
