@@ -24,7 +24,9 @@ from tidemart.plans.reports import (
 from tidemart.plans.reports import (
     items_in_date_range,
     orders_in_day_range,
+    orphan_item_lines,
     payments_of_orders,
+    split_payments,
 )
 from tidemart.sources.ingest import FileSource, create_staging, ingest_table, staging_schema_report
 from tidemart.sources.ingest import ingest_all as _ingest_all
@@ -217,6 +219,23 @@ def category_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
     return _category_lookup_misses(read_model(wh, M.DIM_PRODUCTS))
 
 
+def orphan_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item lines whose order, product or seller is missing from the freshly built mart."""
+    wh = _built(spark, source_dir)
+    return orphan_item_lines(
+        read_model(wh, M.ORDER_ITEMS_FACT),
+        read_model(wh, M.ORDERS_FACT),
+        read_model(wh, M.DIM_PRODUCTS),
+        read_model(wh, M.DIM_SELLERS),
+    )
+
+
+def payments_understated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders paid in several parts, with the total paid and the single payment kept."""
+    wh, facts = first_build(spark, source_dir, "order_payments_fact")
+    return split_payments(wh.staging("stg_order_payments_dataset"), facts)
+
+
 # --- whole pipeline -----------------------------------------------------------
 def _built(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> Warehouse:
     wh = Warehouse.fresh(spark).create()

@@ -503,9 +503,35 @@ INGEST_ALL = "\nUNION ALL\n".join(
 
 STAGING_COLUMNS = _load("staging_columns")
 
+ORPHAN_ITEMS = f"""
+WITH {_MART_TABLES}
+SELECT order_id, order_item_id, 'order' AS reference, order_id AS missing_id FROM fi
+WHERE order_id NOT IN (SELECT order_id FROM fo WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT order_id, order_item_id, 'product', product_id FROM fi
+WHERE product_id NOT IN (SELECT product_id FROM dp WHERE product_id IS NOT NULL)
+UNION ALL
+SELECT order_id, order_item_id, 'seller', seller_id FROM fi
+WHERE seller_id NOT IN (SELECT seller_id FROM ds WHERE seller_id IS NOT NULL)
+"""
+
+PAYMENTS_UNDERSTATED = f"""
+WITH s AS ({STAGED_ORDER_PAYMENTS}
+), f AS ({ORDER_PAYMENTS_FACT}
+), per AS (
+  SELECT order_id, count(*) AS payments, sum(payment_value) AS total_paid
+  FROM s GROUP BY order_id HAVING count(*) > 1
+)
+SELECT per.order_id, per.payments, per.total_paid, f.payment_value AS kept_value,
+       per.total_paid - COALESCE(f.payment_value, 0.0) AS understated_by
+FROM per LEFT JOIN f ON per.order_id = f.order_id
+"""
+
 REFERENCE_SQL.update(
     {
         "staging_schema": STAGING_COLUMNS,
+        "orphan_items": ORPHAN_ITEMS,
+        "payments_understated": PAYMENTS_UNDERSTATED,
         "suite_mart": SUITE_MART,
         "run_checks": RUN_CHECKS,
         "refresh_daily": RUN_CHECKS,

@@ -100,3 +100,54 @@ def late_items(wh: Warehouse, run_ts) -> DataFrame:
     return skipped.join(stored, key, "left_anti").select(
         *key, day.alias("shipping_limit_date"), high_water.alias("high_water")
     )
+
+
+def orphan_item_lines(items: DataFrame, orders: DataFrame, products: DataFrame,
+                      sellers: DataFrame) -> DataFrame:
+    """Item lines whose order, product or seller has no row in the mart.
+
+    One row per item line and missing reference: ``order_id``,
+    ``order_item_id``, ``reference`` ('order', 'product' or 'seller') and
+    ``missing_id``. Each check is an anti join against the distinct ids of
+    the dimension or fact (pre-aggregated before the shuffle).
+    """
+    parts = []
+    for reference, column, other in (
+        ("order", "order_id", orders),
+        ("product", "product_id", products),
+        ("seller", "seller_id", sellers),
+    ):
+        ids = other.select(column).where(F.col(column).isNotNull()).distinct()
+        missing = items.join(ids, column, "left_anti")
+        parts.append(
+            missing.select(
+                "order_id",
+                "order_item_id",
+                F.lit(reference).alias("reference"),
+                F.col(column).alias("missing_id"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def split_payments(payments: DataFrame, payment_fact: DataFrame) -> DataFrame:
+    """Orders paid in several parts: the total paid and the one payment the fact keeps.
+
+    ``order_id``, ``payments`` (rows staged), ``total_paid`` (sum of the
+    non-NULL values), ``kept_value`` (the fact's value) and ``understated_by``
+    (total minus kept). The payment fact keeps only the largest payment of
+    an order, so sums over it miss the rest.
+    """
+    per_order = (
+        payments.groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("total_paid"))
+        .where(F.col("payments") > 1)
+    )
+    kept = payment_fact.select("order_id", F.col("payment_value").alias("kept_value"))
+    return per_order.join(kept, "order_id", "left").select(
+        "order_id",
+        "payments",
+        "total_paid",
+        "kept_value",
+        (F.col("total_paid") - F.coalesce(F.col("kept_value"), F.lit(0.0))).alias("understated_by"),
+    )

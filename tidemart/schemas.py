@@ -131,7 +131,7 @@ PRODUCTS = StagingTable(
     (
         ("product_id", STRING),
         ("product_category_name", STRING),
-        # "lenght" is the source spelling and part of the table contract.
+        # "lenght" is the source spelling, kept in the published column names.
         ("product_name_lenght", LONG),
         ("product_description_lenght", LONG),
         ("product_photos_qty", LONG),
