@@ -328,3 +328,21 @@ def test_jdbc_ranges_cover_every_value_exactly_once(values):
     for pred in range_predicates("k", HEX_BOUNDARIES):
         total += con.execute(f"SELECT count(*) FROM t WHERE {pred}").fetchone()[0]
     assert total == len(values)
+
+
+def test_skew_safe_lookup_equals_a_plain_left_join(spark):
+    from tidemart.operators.joins import hot_keys, skew_safe_lookup
+
+    # Made-up orders: one customer holds most of them; one order has no customer id.
+    orders = spark.createDataFrame(
+        [(f"o{i}", "hot" if i % 4 else f"c{i % 7}") for i in range(200)] + [("o-null", None)],
+        "order_id string, customer_id string",
+    )
+    customers = spark.createDataFrame(
+        [("hot", "u1"), ("hot", "u2"), ("c0", "u3"), ("c3", None), (None, "u4")],
+        "cid string, unique_id string",
+    )
+    assert hot_keys(orders, "customer_id", 0.1) == ["hot"]
+    got = sorted(map(tuple, skew_safe_lookup(orders, customers, "customer_id", "cid").collect()), key=str)
+    want = sorted(map(tuple, orders.join(customers, F.col("customer_id") == F.col("cid"), "left").collect()), key=str)
+    assert got == want

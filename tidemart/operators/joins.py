@@ -60,3 +60,50 @@ def lookup(
     if row_count_at_most(dim, broadcast_limit):
         dim = F.broadcast(dim)
     return df.join(dim, condition, "left")
+
+
+def hot_keys(df: DataFrame, key: str, share: float, *, limit: int = 1_000) -> list:
+    """Keys holding more than ``share`` of the rows of ``df`` (at most 1/share of them).
+
+    One aggregate with map-side combining; NULL is never a hot key.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    threshold = max(1, int(total * share))
+    counts = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > threshold)
+    )
+    return [r[0] for r in counts.select(key).limit(limit).collect()]
+
+
+def skew_safe_lookup(
+    df: DataFrame,
+    dim: DataFrame,
+    key: str,
+    dim_key: str,
+    *,
+    hot_share: float = 0.01,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Left join ``df`` to ``dim`` on ``key == dim_key`` with hot keys split off.
+
+    Rows of keys that hold more than ``hot_share`` of ``df`` are joined to
+    their dimension rows by broadcast (after checking those rows are few),
+    so no task receives a hot key's rows; all other rows take an ordinary
+    shuffle join. The union is the same bag of rows as one left join.
+    """
+    hot = hot_keys(df, key, hot_share)
+    if not hot:
+        return df.join(dim, F.col(key) == F.col(dim_key), "left")
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    dim_hot = dim.where(F.col(dim_key).isin(hot))
+    dim_cold = dim.where(~F.coalesce(F.col(dim_key).isin(hot), F.lit(False)))
+    cold = df.where(~is_hot).join(dim_cold, F.col(key) == F.col(dim_key), "left")
+    if row_count_at_most(dim_hot, broadcast_limit):
+        dim_hot = F.broadcast(dim_hot)
+    warm = df.where(is_hot).join(dim_hot, F.col(key) == F.col(dim_key), "left")
+    return cold.unionByName(warm)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.columns import UNKNOWN, normalize_text, utc_date, with_defaults
 from tidemart.functions.fingerprint import farm_fingerprint
 from tidemart.operators.dedup import keep_first
-from tidemart.operators.joins import lookup
+from tidemart.operators.joins import lookup, skew_safe_lookup
 
 # Categories that are always present in the category dimension, with the
 # English names they are given; products carry them although the source
@@ -176,13 +176,14 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def build_orders_fact(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every staged order with the person id of each customer row of equal id, else 'Unknown'.
 
-    Both sides grow with the data, so this is a shuffle join; AQE splits a
-    customer that holds a large share of orders into several tasks.
+    Both sides grow with the data, so this is a shuffle join, except for
+    customers holding a large share of the orders: their orders are joined
+    by broadcasting their few customer rows, so no task gets all of them.
     """
     cust = customers.select(
         F.col("customer_id").alias("__cust_id"), F.col("customer_unique_id").alias("__unique")
     )
-    joined = orders.join(cust, F.col("customer_id") == F.col("__cust_id"), "left")
+    joined = skew_safe_lookup(orders, cust, "customer_id", "__cust_id")
     return joined.select(
         "order_id",
         "customer_id",
