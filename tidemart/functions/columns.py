@@ -50,11 +50,6 @@ def utc_date(c: Column | str) -> Column:
     return F.date_from_unix_date(day.cast("int"))
 
 
-def utc_day_start(day: str) -> Column:
-    """The instant at which a UTC calendar day (``YYYY-MM-DD``) begins."""
-    return F.timestamp_micros(F.unix_date(F.to_date(F.lit(day))).cast("long") * MICROS_PER_DAY)
-
-
 def parse_zip(c: Column | str, name: str) -> Column:
     """Zip prefix text to its integer; NULL stays NULL; other text fails the job.
 

@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +140,3 @@ def distinct_values(df: DataFrame, column: str) -> list[object]:
     """Distinct values of a partition column (bounded by the table's partition count)."""
     return [r[0] for r in df.select(column).distinct().collect()]
 
-
-def select_model(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
