@@ -346,3 +346,17 @@ def test_skew_safe_lookup_equals_a_plain_left_join(spark):
     got = sorted(map(tuple, skew_safe_lookup(orders, customers, "customer_id", "cid").collect()), key=str)
     want = sorted(map(tuple, orders.join(customers, F.col("customer_id") == F.col("cid"), "left").collect()), key=str)
     assert got == want
+
+
+def test_build_log_compaction_keeps_every_entry(spark):
+    from tidemart.plans.build import BuildLog
+
+    wh = Warehouse.fresh(spark).create()
+    log = BuildLog(wh)
+    for i in range(6):
+        log.record("dim_customers", f"build-{i}", "committed", i, 10 * i)
+    before = sorted(tuple(r)[:5] for r in spark.table(log.name).collect())
+    log.compact(max_files=3)
+    assert len(spark.table(log.name).inputFiles()) == 1
+    assert sorted(tuple(r)[:5] for r in spark.table(log.name).collect()) == before
+    assert log.last_total("dim_customers") == 50

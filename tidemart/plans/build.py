@@ -62,9 +62,13 @@ LOG_SCHEMA = T.StructType(
         T.StructField("rows_total", T.LongType()),
         T.StructField("detail", T.StringType()),
         T.StructField("logged_at", T.TimestampType()),
+        T.StructField("segment", T.StringType()),
     ]
 )
 
+# Segment that new log entries are appended to.
+LIVE_SEGMENT = "live"
+
 BUILD_REPORT_SCHEMA = "table_name string, rows_written bigint, rows_total bigint"
 
 
@@ -147,23 +151,46 @@ class BuildLog:
                 rows_total,
                 json.dumps(detail or {}, default=str),
                 datetime.now(timezone.utc),
+                LIVE_SEGMENT,
             )
         ]
-        df = self.wh.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1)
+        self._append(self.wh.spark.createDataFrame(row, LOG_SCHEMA))
+
+    def _append(self, rows: DataFrame) -> None:
+        rows = rows.coalesce(1)
         if self.wh.exists(self.name):
-            df.write.insertInto(self.name)
+            rows.write.insertInto(self.name)
         else:
-            df.write.format("parquet").mode("append").saveAsTable(self.name)
+            rows.write.format("parquet").mode("append").partitionBy("segment").saveAsTable(
+                self.name
+            )
 
     def forget(self, tables: list[str]) -> None:
         """Drop every entry of the given tables (after they were discarded)."""
         log = self._table()
-        if log is None:
-            return
-        keep = log.where(~F.col("table_name").isin(tables))
-        path = self.wh.scratch("log-rewrite", datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f"))
-        keep.write.mode("overwrite").parquet(path)
-        self.wh.spark.read.parquet(path).write.insertInto(self.name, overwrite=True)
+        if log is not None:
+            self._replace(log.where(~F.col("table_name").isin(tables)))
+
+    def compact(self, max_files: int = 200) -> None:
+        """Merge the log into one file once appends have left more than ``max_files``."""
+        log = self._table()
+        if log is not None and len(log.inputFiles()) > max_files:
+            self._replace(log)
+
+    def _replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole log without a moment in which it is missing.
+
+        The rows are written as a new segment before the old segments are
+        dropped; a stop in between leaves entries twice, which readers
+        tolerate (they take the furthest phase and the latest entry).
+        """
+        spark = self.wh.spark
+        tag = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        path = self.wh.scratch("log-rewrite", tag)
+        rows.drop("segment").write.mode("overwrite").parquet(path)
+        old = partition_values(spark, self.name, "segment")
+        self._append(spark.read.parquet(path).withColumn("segment", F.lit(f"compact-{tag}")))
+        drop_partitions(spark, self.name, "segment", old)
 
 
 def full_result(model: Model, wh: Warehouse, run_ts: datetime) -> DataFrame:
@@ -299,6 +326,7 @@ class MartBuilder:
 
     def run(self, models: tuple[Model, ...] = MODELS) -> DataFrame:
         self.wh.create()
+        self.log.compact()
         report = [self.build(m) for m in models]
         return self.spark.createDataFrame(report, BUILD_REPORT_SCHEMA)
 
