@@ -360,3 +360,17 @@ def test_build_log_compaction_keeps_every_entry(spark):
     assert len(spark.table(log.name).inputFiles()) == 1
     assert sorted(tuple(r)[:5] for r in spark.table(log.name).collect()) == before
     assert log.last_total("dim_customers") == 50
+
+
+def test_ingest_copies_the_other_tables_when_one_fails(spark, sf_small, tmp_path):
+    from tidemart.sources.ingest import FileSource, ingest_all
+
+    src = tmp_path / "src"
+    for t in ("customers_dataset", "sellers_dataset"):
+        spark.read.parquet(f"{sf_small}/{t}.parquet").write.parquet(str(src / f"{t}.parquet"))
+    wh = Warehouse.fresh(spark).create()
+    with pytest.raises(IngestError, match="1 of 3 tables failed"):
+        ingest_all(wh, FileSource(str(src)), ["customers_dataset", "sellers_dataset", "orders_dataset"])
+    assert wh.staging("stg_customers_dataset").count() == spark.read.parquet(
+        f"{sf_small}/customers_dataset.parquet").count()
+    assert wh.staging("stg_sellers_dataset").count() > 0
