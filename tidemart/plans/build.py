@@ -27,7 +27,9 @@ and loads nothing.
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -71,6 +73,23 @@ LIVE_SEGMENT = "live"
 
 BUILD_REPORT_SCHEMA = "table_name string, rows_written bigint, rows_total bigint"
 
+# Models that read another model of the same run, and what they read.
+READS_MODEL = {
+    M.DIM_PRODUCTS.name: M.DIM_PRODUCT_CATEGORY_TRANSLATION.name,
+    M.ORDERS_FACT.name: M.DIM_CUSTOMERS.name,
+}
+
+# Appends to one table from concurrent jobs would share its commit folder.
+_LOG_LOCK = threading.Lock()
+
+
+def build_waves(models: tuple[Model, ...]) -> list[list[Model]]:
+    """Models grouped so each group only reads models of earlier groups."""
+    names = {m.name for m in models}
+    first = [m for m in models if READS_MODEL.get(m.name) not in names]
+    second = [m for m in models if READS_MODEL.get(m.name) in names]
+    return [w for w in (first, second) if w]
+
 
 def run_id_of(run_ts: datetime, kind: str = "build") -> str:
     ts = run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=timezone.utc)
@@ -154,7 +173,8 @@ class BuildLog:
                 LIVE_SEGMENT,
             )
         ]
-        self._append(self.wh.spark.createDataFrame(row, LOG_SCHEMA))
+        with _LOG_LOCK:
+            self._append(self.wh.spark.createDataFrame(row, LOG_SCHEMA))
 
     def _append(self, rows: DataFrame) -> None:
         rows = rows.coalesce(1)
@@ -306,6 +326,7 @@ class MartBuilder:
         full_refresh: bool = False,
         on_step: Callable[[str, str], None] | None = None,
         run_kind: str | None = None,
+        parallelism: int = 4,
     ) -> None:
         self.wh = wh
         self.spark: SparkSession = wh.spark
@@ -314,6 +335,7 @@ class MartBuilder:
         self.run_id = run_id_of(run_ts, run_kind or ("full" if full_refresh else "build"))
         self.log = BuildLog(wh)
         self.on_step = on_step
+        self.parallelism = max(1, parallelism)
 
     def _record(self, table: str, phase: str, *args, **kwargs) -> None:
         """Log a phase, then tell the progress callback (which may stop the run)."""
@@ -325,9 +347,23 @@ class MartBuilder:
         return self.wh.scratch("runs", self.run_id, table, what)
 
     def run(self, models: tuple[Model, ...] = MODELS) -> DataFrame:
+        """Build the models, independent ones as concurrent Spark jobs.
+
+        Categories are built before products and customers before orders;
+        everything else has no order. A failing model stops the run after
+        the models already started have finished.
+        """
         self.wh.create()
         self.log.compact()
-        report = [self.build(m) for m in models]
+        done: dict[str, tuple[str, int, int]] = {}
+        for wave in build_waves(models):
+            if self.parallelism == 1 or len(wave) == 1:
+                done.update((m.name, self.build(m)) for m in wave)
+                continue
+            with ThreadPoolExecutor(max_workers=min(self.parallelism, len(wave))) as pool:
+                futures = {m.name: pool.submit(self.build, m) for m in wave}
+            done.update((name, f.result()) for name, f in futures.items())
+        report = [done[m.name] for m in models]
         return self.spark.createDataFrame(report, BUILD_REPORT_SCHEMA)
 
     # --- one model -----------------------------------------------------

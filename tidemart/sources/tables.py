@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterable
 
@@ -112,10 +113,16 @@ def append_rows(spark: SparkSession, name: str, df: DataFrame, model: Model) ->
     return int(obs.get["rows"])
 
 
+# The overwrite mode is a session setting; concurrent rewrites take turns.
+_OVERWRITE_LOCK = threading.Lock()
+
+
 def overwrite_partitions(spark: SparkSession, name: str, df: DataFrame, model: Model) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay."""
     arranged = arrange(df, model).select(*_stored_order(spark, name))
-    with session_conf(spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with _OVERWRITE_LOCK, session_conf(
+        spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+    ):
         arranged.write.insertInto(name, overwrite=True)
 
 
