@@ -39,7 +39,11 @@ def suite_mart(wh: Warehouse) -> DataFrame:
 
 def run_checks(wh: Warehouse, *, fail_on_violations: bool = False) -> DataFrame:
     """All 84 checks on the tables as they stand; nothing is written."""
-    report = suite_staging(wh).unionByName(suite_mart(wh))
+    report = run_suite(
+        wh.spark,
+        lambda t: wh.staging(t) if t.startswith("stg_") else mart_reader(wh)(t),
+        STAGING_SUITE + MART_SUITE,
+    )
     return raise_on_failures(report) if fail_on_violations else report
 
 

@@ -17,6 +17,7 @@ small row of counts per table reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -336,8 +337,13 @@ def _evaluate_table(
     return results
 
 
-def run_suite(spark: SparkSession, read: TableReader, suite: Sequence[Check]) -> DataFrame:
-    """Evaluate a suite; one report row per check, in declaration order."""
+def run_suite(
+    spark: SparkSession, read: TableReader, suite: Sequence[Check], *, parallelism: int = 4
+) -> DataFrame:
+    """Evaluate a suite; one report row per check, in declaration order.
+
+    Tables are checked by concurrent, read-only Spark jobs.
+    """
     by_table: dict[str, list[Check]] = {}
     for c in suite:
         by_table.setdefault(c.table, []).append(c)
@@ -348,8 +354,13 @@ def run_suite(spark: SparkSession, read: TableReader, suite: Sequence[Check]) ->
         except Exception as exc:
             raise MissingTableError(f"table {table} is missing") from exc
     failures: dict[Check, int] = {}
-    for table, checks in by_table.items():
-        failures.update(_evaluate_table(frames[table], checks, read))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [
+            pool.submit(_evaluate_table, frames[table], checks, read)
+            for table, checks in by_table.items()
+        ]
+    for f in futures:
+        failures.update(f.result())
     rows = [(c.table, c.column, c.name, failures[c], failures[c] == 0) for c in suite]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
