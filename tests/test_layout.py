@@ -62,3 +62,13 @@ def test_files_of_a_clustered_table_are_sorted(spark, sf_small):
     for f in files:
         ids = [r.product_id for r in spark.read.parquet(f).select("product_id").collect()]
         assert ids == sorted(ids)
+
+
+def test_hot_customers_are_joined_apart_from_the_rest(spark, sf_medium):
+    wh, _ = jobs.first_build(spark, sf_medium, "dim_customers")
+    jobs._ingest_all(wh, jobs.FileSource(sf_medium), ["orders_dataset"])
+    from tidemart.operators.joins import hot_keys
+
+    assert hot_keys(wh.staging("stg_orders_dataset"), "customer_id", 0.01)
+    plan = plan_of(full_result(M.ORDERS_FACT, wh, jobs.DEFAULT_RUN_TS))
+    assert "Union" in plan
