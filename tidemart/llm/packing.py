@@ -16,12 +16,14 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidemart.llm.common import checkpointed, with_running_totals
 
@@ -31,25 +33,38 @@ BINS = 256
 WORDS_KEPT = 1_000_000
 
 
+class ByteLetters(dict):
+    """How byte-level tokenizers write a character, by its code point."""
+
+    def __missing__(self, code: int) -> str:
+        self[code] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
 class WordTokenizer(dict):
     """Token ids of words, as little-endian 32-bit bytes, each computed once.
 
-    Holds for tokenizers that drop white space and never merge across it, such
-    as ``word_bpe_49k.json``: the ids of a text are those of its words in turn.
+    Holds for byte-level tokenizers that lower-case, drop white space and split
+    letters from everything else, such as ``word_bpe_49k.json``: the ids of a
+    text are those of its words in turn.
     """
 
     def __init__(self, path: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.letters = self.tokenizer.model, ByteLetters()
 
     def __missing__(self, word: str) -> bytes:
-        bare = word.rstrip(".,!?;:")
+        bare, lower = word.rstrip(".,!?;:"), word.lower()
         if bare != word and bare.isalpha():
             # Letters and the punctuation after them are always separate tokens.
             ids = self[bare] + self[word[len(bare):]]
-        elif not word.islower() and word.isascii() and word.isalpha():
-            ids = self[word.lower()]
+        elif word.isalpha() and is_normalized("NFC", word) and len(lower) == len(word) and "\u03a3" not in word:
+            # Plain letters pass everything before the model unchanged. A capital
+            # sigma is left out: its lower case depends on its place in the word.
+            found = self.model.tokenize(lower.translate(self.letters))
+            ids = np.array([token.id for token in found], "<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
