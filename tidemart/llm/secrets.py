@@ -74,39 +74,64 @@ def _upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
-def randomness(string: Column) -> Column:
-    """Chance that a random string fails the battery as clearly as this one.
+def randomness(strings: Column) -> Column:
+    """For each string of an array, the chance that a random one fails the battery as clearly.
 
     NULL for strings that are not encoded data: those without a digit or
     without a letter, or of characters that no encoding mixes.
     """
-    bare = F.rtrim(string, F.lit("="))
-    encoded = bare.rlike("[0-9]") & bare.rlike("[A-Za-z]")
-    alphabet = F.coalesce(*[F.when(encoded & bare.rlike(p), F.lit(a)) for p, a in ENCODINGS])
-    n, k = F.char_length(bare).cast("double"), F.char_length(alphabet).cast("double")
 
-    def square(total: Column, symbol: Column) -> Column:
-        return total + F.pow(n - F.char_length(F.replace(bare, symbol, F.lit(""))), F.lit(2.0))
+    # Each step names what the next ones use, so that nothing is worked out twice.
+    def decode(string: Column) -> Column:
+        bare = F.rtrim(string, F.lit("="))
+        encoded = bare.rlike("[0-9]") & bare.rlike("[A-Za-z]")
+        alphabet = F.coalesce(*[F.when(encoded & bare.rlike(p), F.lit(a)) for p, a in ENCODINGS])
+        return F.struct(bare.alias("s"), alphabet.alias("alphabet"), F.char_length(bare).cast("double").alias("n"))
 
-    squares = F.aggregate(F.split(alphabet, ""), F.lit(0.0), square)
-    uniform = (k * squares / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
+    def measure(t: Column) -> Column:
+        def square(total: Column, symbol: Column) -> Column:
+            return total + F.pow(t["n"] - F.char_length(F.replace(t["s"], symbol, F.lit(""))), F.lit(2.0))
 
-    half = (F.char_length(alphabet) / 2).cast("int")
-    sides = F.call_function("translate", bare, alphabet, F.concat(F.repeat(F.lit("l"), half), F.repeat(F.lit("u"), half)))
-    lower = n - F.char_length(F.replace(sides, F.lit("l"), F.lit("")))
-    expected = 2 * lower * (n - lower) / n + 1
-    spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(1e-6)))
-    runs = (F.char_length(F.regexp_replace(sides, "l+|u+", "x")) - expected) / spread
+        half = (F.char_length(t["alphabet"]) / 2).cast("int")
+        halves = F.concat(F.repeat(F.lit("l"), half), F.repeat(F.lit("u"), half))
+        codes = F.transform(F.split(t["s"], ""), lambda c: F.call_function("instr", t["alphabet"], c).cast("double"))
+        return F.struct(
+            t["n"].alias("n"),
+            F.char_length(t["alphabet"]).cast("double").alias("k"),
+            F.aggregate(F.split(t["alphabet"], ""), F.lit(0.0), square).alias("squares"),
+            F.call_function("translate", t["s"], t["alphabet"], halves).alias("sides"),
+            codes.alias("codes"),
+        )
+
+    def centre(t: Column) -> Column:
+        mean = F.aggregate(t["codes"], F.lit(0.0), lambda a, c: a + c) / t["n"]
+        lower = t["n"] - F.char_length(F.replace(t["sides"], F.lit("l"), F.lit("")))
+        around = F.transform(F.arrays_zip(t["codes"].alias("c"), F.array_repeat(mean, t["n"].cast("int")).alias("m")), lambda x: x["c"] - x["m"])
+        return F.struct(
+            ((t["k"] * t["squares"] / t["n"] - t["n"] - (t["k"] - 1)) / F.sqrt(2 * (t["k"] - 1) * (t["n"] - 1) / t["n"])).alias("uniform"),
+            F.char_length(F.regexp_replace(t["sides"], "l+|u+", "x")).alias("runs"),
+            (2 * lower * (t["n"] - lower) / t["n"] + 1).alias("expected"),
+            around.alias("around"),
+            t["n"].alias("n"),
+        )
 
-    codes = F.transform(F.split(bare, ""), lambda c: F.call_function("instr", alphabet, c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda a, c: a + c) / n
-    around = F.transform(codes, lambda c: c - mean)
-    energy = F.aggregate(around, F.lit(1e-9), lambda a, c: a + c * c)
-    products = F.zip_with(F.slice(around, 1, F.size(around) - 1), F.slice(around, 2, F.size(around) - 1), lambda a, b: a * b)
-    serial = F.aggregate(products, F.lit(0.0), lambda a, c: a + c) / energy * F.sqrt(n)
+    def test(t: Column) -> Column:
+        spread = F.sqrt(F.greatest((t["expected"] - 1) * (t["expected"] - 2) / (t["n"] - 1), F.lit(1e-6)))
+        x, length = t["around"], F.size(t["around"]) - 1
+        products = F.zip_with(F.slice(x, F.lit(1), length), F.slice(x, F.lit(2), length), lambda a, b: a * b)
+        energy = F.aggregate(x, F.lit(1e-9), lambda a, c: a + c * c)
+        serial = F.aggregate(products, F.lit(0.0), lambda a, c: a + c) / energy * F.sqrt(t["n"])
+        worst = F.least(
+            _upper_tail(t["uniform"]),
+            2 * _upper_tail(F.abs((t["runs"] - t["expected"]) / spread)),
+            2 * _upper_tail(F.abs(serial)),
+        )
+        # The first value is NULL for strings without an encoding, and least() would pass over it.
+        return F.when(t["uniform"].isNotNull(), F.least(F.lit(1.0), 3 * worst))
 
-    worst = F.least(_upper_tail(uniform), 2 * _upper_tail(F.abs(runs)), 2 * _upper_tail(F.abs(serial)))
-    return F.when(alphabet.isNotNull(), F.least(F.lit(1.0), 3 * worst))
+    for step in (decode, measure, centre, test):
+        strings = F.transform(strings, step)
+    return strings
 
 
 def _tested(docs: DataFrame) -> DataFrame:
@@ -119,7 +144,9 @@ def _tested(docs: DataFrame) -> DataFrame:
     def apart(s: Column) -> Column:
         return ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
 
-    tested = F.transform(F.filter("_random", apart), lambda s: F.struct(s.alias("span"), randomness(s["text"]).alias("chance")))
+    found = found.withColumn("_random", F.filter("_random", apart))
+    chances = randomness(F.transform("_random", lambda s: s["text"]))
+    tested = F.arrays_zip(F.col("_random").alias("span"), chances.alias("chance"))
     return found.withColumn("_strings", F.filter(tested, lambda t: t["chance"].isNotNull()))
 
 
