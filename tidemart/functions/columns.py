@@ -57,7 +57,7 @@ def parse_zip(c: Column | str, name: str) -> Column:
     ``' 04110'`` gives 4110.
     """
     text = strip_whitespace(_col(c).cast("string"))
-    valid = text.rlike("^[0-9]{1,18}$")
+    valid = text.rlike("^[0-9]+$")
     return (
         F.when(_col(c).isNull(), F.lit(None).cast("long"))
         .when(valid, text.cast("long"))

@@ -45,8 +45,8 @@ def not_in(df: DataFrame, other: DataFrame, key: str, other_key: str | None = No
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 of them."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows."""
+    return df.count() <= limit
 
 
 def lookup(
@@ -62,7 +62,7 @@ def lookup(
     return df.join(dim, condition, "left")
 
 
-def hot_keys(df: DataFrame, key: str, share: float, *, limit: int = 1_000) -> list:
+def hot_keys(df: DataFrame, key: str, share: float) -> list:
     """Keys holding more than ``share`` of the rows of ``df`` (at most 1/share of them).
 
     One aggregate with map-side combining; NULL is never a hot key.
@@ -77,7 +77,7 @@ def hot_keys(df: DataFrame, key: str, share: float, *, limit: int = 1_000) -> li
         .agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > threshold)
     )
-    return [r[0] for r in counts.select(key).limit(limit).collect()]
+    return [r[0] for r in counts.select(key).collect()]
 
 
 def skew_safe_lookup(

@@ -26,6 +26,7 @@ and loads nothing.
 
 from __future__ import annotations
 
+import copy
 import json
 import threading
 from collections.abc import Callable
@@ -41,6 +42,7 @@ from tidemart.operators.joins import not_in
 from tidemart.plans import models as M
 from tidemart.plans.models import HIGH_WATER, MODELS, NEW_KEYS, NEW_NAMES, Model
 from tidemart.sources.tables import (
+    create_table,
     append_rows,
     counted,
     distinct_values,
@@ -145,6 +147,21 @@ class BuildLog:
         )
         return rows[0].rows_total if rows else None
 
+    def unfinished(self, table: str, run_id: str) -> list[str]:
+        """Other runs that prepared changes to the table but never committed them, oldest first."""
+        log = self._table()
+        if log is None:
+            return []
+        rows = (
+            log.where((F.col("table_name") == table) & (F.col("run_id") != run_id))
+            .groupBy("run_id")
+            .agg(F.min("logged_at").alias("began"), F.count_if(F.col("phase") == COMMITTED).alias("done"))
+            .where("done = 0")
+            .orderBy("began")
+            .collect()
+        )
+        return [r.run_id for r in rows]
+
     def ever_committed(self, table: str) -> bool:
         log = self._table()
         if log is None:
@@ -177,13 +194,9 @@ class BuildLog:
             self._append(self.wh.spark.createDataFrame(row, LOG_SCHEMA))
 
     def _append(self, rows: DataFrame) -> None:
-        rows = rows.coalesce(1)
-        if self.wh.exists(self.name):
-            rows.write.insertInto(self.name)
-        else:
-            rows.write.format("parquet").mode("append").partitionBy("segment").saveAsTable(
-                self.name
-            )
+        if not self.wh.exists(self.name):
+            create_table(self.wh.spark, self.name, LOG_SCHEMA, partition="segment")
+        rows.coalesce(1).write.insertInto(self.name)
 
     def forget(self, tables: list[str]) -> None:
         """Drop every entry of the given tables (after they were discarded)."""
@@ -377,6 +390,14 @@ class MartBuilder:
         )
         if first:
             return self._first_build(model, name)
+        for run_id in self.log.unfinished(model.name, self.run_id):
+            # Its rows lie ready in scratch; part of them may be in the table.
+            abandoned = copy.copy(self)
+            abandoned.run_id = run_id
+            abandoned._update(model, name, self.log.latest(model.name, run_id))
+        return self._update(model, name, entry)
+
+    def _update(self, model: Model, name: str, entry: _LogEntry | None) -> tuple[str, int, int]:
         if model.rule == HIGH_WATER:
             return self._upsert(model, name, entry)
         return self._insert_new(model, name, entry)
@@ -467,6 +488,10 @@ class MartBuilder:
             stored.join(delta_keys, key, "left_semi").select(*key, part), replaced_path
         )
         replaced = self.spark.read.parquet(replaced_path)
+        # A stored key that repeats is replaced row by row, by copies of its new row.
+        matched = replaced.select(*key)
+        written += replaced_n - matched.distinct().count()
+        delta = delta.join(matched, key, "left").select(*table_columns(model))
         touched = set(distinct_values(replaced, part)) | set(distinct_values(delta, part))
         in_touched = F.col(part).isin([v for v in touched if v is not None])
         if None in touched:

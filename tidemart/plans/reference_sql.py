@@ -520,7 +520,7 @@ WITH s AS ({STAGED_ORDER_PAYMENTS}
 ), f AS ({ORDER_PAYMENTS_FACT}
 ), per AS (
   SELECT order_id, count(*) AS payments, sum(payment_value) AS total_paid
-  FROM s GROUP BY order_id HAVING count(*) > 1
+  FROM (SELECT DISTINCT * FROM s) GROUP BY order_id HAVING count(*) > 1
 )
 SELECT per.order_id, per.payments, per.total_paid, f.payment_value AS kept_value,
        per.total_paid - COALESCE(f.payment_value, 0.0) AS understated_by

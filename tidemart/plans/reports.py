@@ -133,13 +133,15 @@ def orphan_item_lines(items: DataFrame, orders: DataFrame, products: DataFrame,
 def split_payments(payments: DataFrame, payment_fact: DataFrame) -> DataFrame:
     """Orders paid in several parts: the total paid and the one payment the fact keeps.
 
-    ``order_id``, ``payments`` (rows staged), ``total_paid`` (sum of the
+    ``order_id``, ``payments`` (different rows staged), ``total_paid`` (sum of the
     non-NULL values), ``kept_value`` (the fact's value) and ``understated_by``
     (total minus kept). The payment fact keeps only the largest payment of
     an order, so sums over it miss the rest.
     """
     per_order = (
-        payments.groupBy("order_id")
+        # A repeated row is the same payment once more, not another part.
+        payments.distinct()
+        .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("total_paid"))
         .where(F.col("payments") > 1)
     )

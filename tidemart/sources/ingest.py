@@ -6,24 +6,27 @@ in parallel ranges (:mod:`tidemart.sources.jdbc`). Each table is read whole,
 its column names lower-cased, decimal coordinates cast to double, and
 conformed to its fixed staging schema; then the staging table is replaced.
 
-Rows are checked before anything is written: a NULL in a required column or
-a zip prefix that is not a number fails that table and leaves its previous
-staging content in place. Tables are copied independently; when one fails
+Rows are checked on their way into scratch: a NULL in a required column, a zip
+prefix that is not a number or a source that breaks off fails that table and
+leaves its previous staging content in place. Tables are copied independently; when one fails
 the others are still copied and the job reports the failure at the end.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemart.functions.columns import parse_zip, strip_whitespace
+from tidemart.functions.columns import parse_zip
 from tidemart.schemas import STAGING_BY_SOURCE, STAGING_TABLES, ZIP_COLUMNS, StagingTable
+from tidemart.sources.tables import counted
 from tidemart.sources.warehouse import Warehouse
 
 INGEST_REPORT_SCHEMA = "source_table string, staging_table string, rows bigint"
@@ -94,23 +97,6 @@ def conform(df: DataFrame, table: StagingTable) -> DataFrame:
     return df.select(*out)
 
 
-def validate(df: DataFrame, table: StagingTable) -> int:
-    """Check required columns and zip prefixes in one pass; return the row count."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in table.required:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"null:{c}"))
-    for c in table.columns:
-        if c in ZIP_COLUMNS:
-            text = strip_whitespace(F.col(c).cast("string"))
-            bad = F.col(c).isNotNull() & ~text.rlike("^[0-9]{1,18}$")
-            aggs.append(F.count_if(bad).alias(f"zip:{c}"))
-    row = df.agg(*aggs).first().asDict()
-    problems = {k: v for k, v in row.items() if k != "__rows" and v}
-    if problems:
-        raise IngestError(f"{table.source}: rejected rows {problems}")
-    return int(row["__rows"])
-
-
 def create_staging(wh: Warehouse, tables: Sequence[StagingTable] = STAGING_TABLES) -> None:
     """Create the staging database and its empty typed tables, if absent."""
     wh.create()
@@ -146,17 +132,26 @@ def staging_schema_report(wh: Warehouse) -> DataFrame:
 
 
 def ingest_table(wh: Warehouse, read: Reader, source: str) -> int:
-    """Copy one source table into its staging table; return the rows copied."""
+    """Copy one source table into its staging table; return the rows copied.
+
+    The source is read once, into scratch. Only when all of its rows have
+    arrived and passed do they replace the previous copy.
+    """
     table = STAGING_BY_SOURCE[source]
     raw = decimals_to_double(
         lower_case_names(read(wh.spark, source)), ("geolocation_lat", "geolocation_lng")
     )
-    rows = validate(raw, table)
+    typed, seen = counted(conform(raw, table))
+    arrived = wh.scratch("ingest", f"{table.name}-{uuid.uuid4().hex}")
+    try:
+        typed.write.parquet(arrived)
+    except PySparkException as exc:
+        raise IngestError(f"{table.source}: copy failed, the previous one stays: {exc}") from exc
     name = wh.staging_name(table.name)
     if not wh.exists(name):
         create_staging(wh, [table])
-    conform(raw, table).write.insertInto(name, overwrite=True)
-    return rows
+    wh.spark.read.schema(wh.spark.table(name).schema).parquet(arrived).write.insertInto(name, overwrite=True)
+    return int(seen.get["rows"])
 
 
 def ingest_all(

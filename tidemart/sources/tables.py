@@ -18,8 +18,10 @@ import threading
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemart.plans.models import Layout, Model
 from tidemart.sources.warehouse import session_conf
@@ -70,6 +72,40 @@ def table_columns(model: Model) -> list[str]:
     return cols
 
 
+def create_table(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    *,
+    comment: str = "",
+    partition: str | None = None,
+    buckets: tuple[int, str] | None = None,
+    sort_by: Iterable[str] = (),
+) -> None:
+    """Create an empty Parquet table.
+
+    Rows are written only once the table is in the catalog, so a write that is
+    killed can be followed by dropping the table and its files together. If
+    files that belong to no table lie in its place, it gets a folder of its own.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    ddl = f"CREATE TABLE {name} ({columns}) USING parquet COMMENT '{comment}'"
+    if partition:
+        ddl += f" PARTITIONED BY ({partition})"
+    if buckets:
+        ordered = ", ".join(sort_by)
+        ddl += f" CLUSTERED BY ({buckets[1]})" + (f" SORTED BY ({ordered})" if ordered else "")
+        ddl += f" INTO {buckets[0]} BUCKETS"
+    try:
+        spark.sql(ddl)
+    except PySparkException as exc:
+        if exc.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        database, table = name.split(".")
+        folder = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+        spark.sql(f"{ddl} LOCATION '{folder}/{table}-{uuid.uuid4().hex}'")
+
+
 def replace_table(
     spark: SparkSession, name: str, df: DataFrame, model: Model, bucket_count: int | None = None
 ) -> int:
@@ -80,16 +116,19 @@ def replace_table(
     """
     layout = model.layout
     out, obs = counted(arrange(df, model, bucket_count).select(*table_columns(model)))
-    writer = out.write.format("parquet")
-    writer = writer.mode("overwrite").option("comment", f"{model.name}: star schema table")
-    if layout.partition:
-        writer = writer.partitionBy(layout.partition)
-    if layout.buckets is not None:
-        count, column = layout.buckets
-        writer = writer.bucketBy(bucket_count or count, column)
-        if layout.cluster_by:
-            writer = writer.sortBy(*layout.cluster_by)
-    writer.saveAsTable(name)
+    buckets = (bucket_count or layout.buckets[0], layout.buckets[1]) if layout.buckets else None
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    create_table(
+        spark,
+        name,
+        out.schema,
+        comment=f"{model.name}: star schema table",
+        partition=layout.partition,
+        buckets=buckets,
+        sort_by=layout.cluster_by if buckets else (),
+    )
+    # A partition column comes last in the table, wherever the model has it.
+    out.select(*_stored_order(spark, name)).write.insertInto(name)
     return int(obs.get["rows"])
 
 

@@ -34,12 +34,14 @@ def _check_ident(name: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir``; when the session names none, a
-    ``_checkpoints`` folder under the catalog warehouse is used and set as
-    the session's checkpoint folder.
+    Read from ``spark.checkpoint.dir``. A local session that names none gets a
+    ``_checkpoints`` folder under the catalog warehouse; on a cluster that
+    folder might be one machine's own, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +63,9 @@ def ingest_orders_stream(
     return writer.start()
 
 
-def _stream_warehouse(wh: Warehouse) -> Warehouse:
-    """Same mart; a staging database of its own that holds the current micro-batch."""
-    return wh.with_databases(f"{wh.mart_db}_stream_stg", wh.mart_db)
+def _stream_warehouse(wh: Warehouse, stream_id: str) -> Warehouse:
+    """Same mart; a staging database for each stream that holds its current micro-batch."""
+    return wh.with_databases(f"{wh.mart_db}_stream_{stream_id}", wh.mart_db)
 
 
 def _batch_time(batch_id: int) -> datetime:
@@ -77,14 +78,19 @@ def apply_batches(
     checkpoint: str, *, available_now: bool = True,
 ) -> StreamingQuery:
     """Run ``models`` over each micro-batch of ``stream`` as if it were a day's staging copy."""
-    batch_wh = _stream_warehouse(wh).create()
+    # Batches are numbered from 0 in every checkpoint, so its folder is part of a run's name.
+    stream_id = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+    batch_wh = _stream_warehouse(wh, stream_id).create()
     create_staging(batch_wh, [table])
     staged = batch_wh.staging_name(table.name)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            # A first build from nothing would leave a fact without a mark, which never loads.
+            return
         batch.write.insertInto(staged, overwrite=True)
         wh.spark.catalog.refreshTable(staged)
-        MartBuilder(batch_wh, _batch_time(batch_id), run_kind=f"stream-{table.name}").run(models)
+        MartBuilder(batch_wh, _batch_time(batch_id), run_kind=f"stream-{stream_id}").run(models)
 
     writer = (
         conformed_stream(stream, table)
