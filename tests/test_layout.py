@@ -7,7 +7,8 @@ from datetime import date
 
 from tidemart.plans import jobs
 from tidemart.plans import models as M
-from tidemart.plans.build import full_result
+from tidemart.plans.build import full_result, new_rows
+from tidemart.sources.tables import ROWS_PER_TASK, buckets_for, write_parallelism
 from tidemart.plans.reports import items_in_date_range, orders_in_day_range, payments_of_orders
 
 
@@ -72,3 +73,28 @@ def test_hot_customers_are_joined_apart_from_the_rest(spark, sf_medium):
     assert hot_keys(wh.staging("stg_orders_dataset"), "customer_id", 0.01)
     plan = plan_of(full_result(M.ORDERS_FACT, wh, jobs.DEFAULT_RUN_TS))
     assert "Union" in plan
+
+
+def test_updates_leave_out_stored_rows_before_ranking(spark, sf_small):
+    wh = jobs._built(spark, sf_small)
+    for model in (M.DIM_GEOLOCATION, M.ORDER_PAYMENTS_FACT, M.ORDERS_REVIEWS_FACT):
+        # A plan prints its last step first.
+        plan = plan_of(new_rows(model, wh, jobs.DEFAULT_RUN_TS))
+        assert plan.index("Window [row_number") < plan.index("LeftAnti"), model.name
+    items = plan_of(new_rows(M.ORDER_ITEMS_FACT, wh, jobs.DEFAULT_RUN_TS, mark=20_000))
+    assert "PushedFilters: [IsNotNull(shipping_limit_date), GreaterThanOrEqual(shipping_limit_date" in items
+
+
+def test_larger_tables_are_written_by_more_tasks(spark):
+    rows = 100 * ROWS_PER_TASK
+    assert write_parallelism(spark, 10) == 8
+    assert write_parallelism(spark, rows) == 100 and write_parallelism(spark, 10 * rows) == 1000
+    assert buckets_for(10, 16) == 16 and buckets_for(rows, 16) == 128
+
+
+def test_a_payment_lookup_leaves_the_session_as_it_was(spark, sf_small):
+    setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    before = spark.conf.get(setting)
+    wh, _ = jobs.first_build(spark, sf_small, "order_payments_fact")
+    payments_of_orders(wh, ["no-such-order"]).collect()
+    assert spark.conf.get(setting) == before

@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemart.functions.columns import MICROS_PER_DAY
 from tidemart.operators.joins import not_in
 from tidemart.plans import models as M
 from tidemart.plans.models import HIGH_WATER, MODELS, NEW_KEYS, NEW_NAMES, Model
@@ -226,33 +227,69 @@ class BuildLog:
         drop_partitions(spark, self.name, "segment", old)
 
 
-def full_result(model: Model, wh: Warehouse, run_ts: datetime) -> DataFrame:
-    """The model's result over the current staging tables (and updated dimensions)."""
-    s = wh.staging
+#: The staging table whose rows become the rows of each model.
+STAGED_ROWS = {
+    M.DIM_CUSTOMERS.name: "stg_customers_dataset",
+    M.DIM_SELLERS.name: "stg_sellers_dataset",
+    M.DIM_GEOLOCATION.name: "stg_geolocation_dataset",
+    M.DIM_PRODUCT_CATEGORY_TRANSLATION.name: "stg_product_category_name_translation_dataset",
+    M.DIM_PRODUCTS.name: "stg_products_dataset",
+    M.ORDERS_FACT.name: "stg_orders_dataset",
+    M.ORDER_ITEMS_FACT.name: "stg_order_items_dataset",
+    M.ORDER_PAYMENTS_FACT.name: "stg_order_payments_dataset",
+    M.ORDERS_REVIEWS_FACT.name: "stg_order_reviews_dataset",
+}
+
+
+def full_result(
+    model: Model,
+    wh: Warehouse,
+    run_ts: datetime,
+    only: Callable[[DataFrame], DataFrame] = lambda staged: staged,
+) -> DataFrame:
+    """The model's result over the current staging tables (and updated dimensions).
+
+    ``only`` picks the staged rows to work on, before any ranking or lookup.
+    """
+    staged = only(wh.staging(STAGED_ROWS[model.name]))
     if model is M.DIM_CUSTOMERS:
-        return M.build_dim_customers(s("stg_customers_dataset"))
+        return M.build_dim_customers(staged)
     if model is M.DIM_SELLERS:
-        return M.build_dim_sellers(s("stg_sellers_dataset"))
+        return M.build_dim_sellers(staged)
     if model is M.DIM_GEOLOCATION:
-        return M.build_dim_geolocation(s("stg_geolocation_dataset"))
+        return M.build_dim_geolocation(staged)
     if model is M.DIM_PRODUCT_CATEGORY_TRANSLATION:
-        return M.build_dim_product_category_translation(
-            wh.spark, s("stg_product_category_name_translation_dataset"), run_ts
-        )
+        return M.build_dim_product_category_translation(wh.spark, staged, run_ts)
     if model is M.DIM_PRODUCTS:
-        categories = wh.mart(M.DIM_PRODUCT_CATEGORY_TRANSLATION.name)
-        return M.build_dim_products(s("stg_products_dataset"), categories)
+        return M.build_dim_products(staged, wh.mart(M.DIM_PRODUCT_CATEGORY_TRANSLATION.name))
     if model is M.ORDERS_FACT:
-        return M.build_orders_fact(s("stg_orders_dataset"), wh.mart(M.DIM_CUSTOMERS.name))
+        return M.build_orders_fact(staged, wh.mart(M.DIM_CUSTOMERS.name))
     if model is M.ORDER_ITEMS_FACT:
-        return M.build_order_items_fact(s("stg_order_items_dataset"))
+        return M.build_order_items_fact(staged)
     if model is M.ORDER_PAYMENTS_FACT:
-        return M.build_order_payments_fact(s("stg_order_payments_dataset"))
+        return M.build_order_payments_fact(staged)
     if model is M.ORDERS_REVIEWS_FACT:
-        return M.build_orders_reviews_fact(s("stg_order_reviews_dataset"))
+        return M.build_orders_reviews_fact(staged)
     raise KeyError(model.name)
 
 
+def new_rows(model: Model, wh: Warehouse, run_ts: datetime, mark: int | None = None) -> DataFrame:
+    """What an update adds to the stored table, from the staged rows that can matter alone.
+
+    Stored keys, and rows up to the mark, are left out before rows are ranked:
+    a key keeps its latest row, so no earlier one can win over a row after the
+    mark.
+    """
+    stored = read_model(wh, model)
+    if model.rule == NEW_KEYS:
+        return full_result(model, wh, run_ts, lambda staged: not_in(staged, stored, model.key[0]))
+    if model.rule == NEW_NAMES:
+        names = stored.select(*model.key)
+        return full_result(model, wh, run_ts).join(names, list(model.key), "left_anti")
+    kind = stored.schema[model.high_water].dataType
+    return full_result(model, wh, run_ts, lambda staged: after_mark(staged, model.high_water, mark, kind))
+
+
 def read_model(wh: Warehouse, model: Model) -> DataFrame:
     """A mart table in the model's column order, without helper columns."""
     return wh.mart(model.name).select(*model.columns)
@@ -311,11 +348,15 @@ def mark_literal(mark: int | None, dtype: T.DataType):
     return F.timestamp_micros(F.lit(int(mark)))
 
 
-def delta_after_mark(full: DataFrame, column: str, mark: int | None) -> DataFrame:
-    """Rows strictly after the mark; nothing when there is no mark."""
+def after_mark(staged: DataFrame, column: str, mark: int | None, kind: T.DataType) -> DataFrame:
+    """Rows strictly after the mark; nothing when there is no mark.
+
+    ``kind`` is the mark's type: a date rules out the whole of its UTC day.
+    """
     if mark is None:
-        return full.limit(0)
-    return full.where(F.col(column) > mark_literal(mark, full.schema[column].dataType))
+        return staged.limit(0)
+    first = (mark + 1) * MICROS_PER_DAY if isinstance(kind, T.DateType) else mark + 1
+    return staged.where(F.col(column) >= F.timestamp_micros(F.lit(first)))
 
 
 def _check_single_match(delta: DataFrame, stored: DataFrame, key: list[str], table: str) -> None:
@@ -408,7 +449,8 @@ class MartBuilder:
 
     def _first_build(self, model: Model, name: str) -> tuple[str, int, int]:
         rows = full_result(model, self.wh, self.run_ts)
-        total = replace_table(self.spark, name, rows, model, self.wh.buckets.get(model.name))
+        staged = self.wh.staging(STAGED_ROWS[model.name]).count()
+        total = replace_table(self.spark, name, rows, model, staged, self.wh.buckets.get(model.name))
         return self._commit(model, name, total, total)
 
     def _stored_rows(self, model: Model, name: str) -> int:
@@ -419,14 +461,7 @@ class MartBuilder:
     def _insert_new(self, model: Model, name: str, entry: _LogEntry | None) -> tuple[str, int, int]:
         path = self.scratch(model.name, "delta")
         if entry is None:
-            stored = read_model(self.wh, model)
-            full = full_result(model, self.wh, self.run_ts)
-            if model.rule == NEW_KEYS:
-                delta = not_in(full, stored, model.key[0])
-            elif model.rule == NEW_NAMES:
-                delta = full.join(stored.select(*model.key), list(model.key), "left_anti")
-            else:
-                raise ValueError(model.rule)
+            delta = new_rows(model, self.wh, self.run_ts)
             written = _materialize_counted(delta.select(*model.columns), path)
             before = self._stored_rows(model, name)
             self._record(model.name, PREPARED, written, detail={"stored_before": before})
@@ -442,7 +477,7 @@ class MartBuilder:
                 present = read_model(self.wh, model).join(keys, list(model.key), "left_semi")
                 delta = delta.exceptAll(present)
             self._record(model.name, PUBLISHING, entry.rows_written)
-            append_rows(self.spark, name, delta, model)
+            append_rows(self.spark, name, delta, model, entry.rows_written)
         return self._commit(model, name, entry.rows_written, total)
 
     def _upsert(self, model: Model, name: str, entry: _LogEntry | None) -> tuple[str, int, int]:
@@ -471,8 +506,7 @@ class MartBuilder:
         key = list(model.key)
         stored = self.spark.table(name)
         mark = stored_mark(self.spark, name, model)
-        full = full_result(model, self.wh, self.run_ts)
-        delta = with_partition_column(delta_after_mark(full, model.high_water, mark), model.layout)
+        delta = with_partition_column(new_rows(model, self.wh, self.run_ts, mark), model.layout)
         delta_path = self.scratch(model.name, "delta")
         written = _materialize_counted(delta.select(*table_columns(model)), delta_path)
         delta = self.spark.read.parquet(delta_path)

@@ -23,9 +23,13 @@ from tidemart.plans.reports import (
 )
 from tidemart.plans.reports import (
     items_in_date_range,
+    monthly_category_sales,
+    order_states,
     orders_in_day_range,
     orphan_item_lines,
     payments_of_orders,
+    purchase_cohorts,
+    rated_sellers,
     split_payments,
 )
 from tidemart.sources.ingest import FileSource, create_staging, ingest_table, staging_schema_report
@@ -236,6 +240,47 @@ def payments_understated(spark: SparkSession, source_dir: str) -> DataFrame:
     return split_payments(wh.staging("stg_order_payments_dataset"), facts)
 
 
+def _with_models(spark: SparkSession, source_dir: str, sources: Sequence[str], *models: M.Model) -> Warehouse:
+    wh = _staged(spark, source_dir, sources)
+    MartBuilder(wh, DEFAULT_RUN_TS).run(models)
+    return wh
+
+
+def category_sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, item lines, revenue and freight per month and product category."""
+    sources = [
+        "orders_dataset", "order_items_dataset", "products_dataset", "product_category_name_translation_dataset",
+    ]
+    wh = _with_models(spark, source_dir, sources, M.ORDER_ITEMS_FACT, M.DIM_PRODUCT_CATEGORY_TRANSLATION)
+    return monthly_category_sales(
+        read_model(wh, M.ORDER_ITEMS_FACT),
+        wh.staging("stg_orders_dataset"),
+        wh.staging("stg_products_dataset"),
+        read_model(wh, M.DIM_PRODUCT_CATEGORY_TRANSLATION),
+    )
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons who buy again, by month of their first purchase and months since."""
+    return purchase_cohorts(first_build(spark, source_dir, "orders_fact")[1])
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, deliveries, late deliveries and mean review score of each seller."""
+    sources = ["orders_dataset", "order_items_dataset", "order_reviews_dataset"]
+    wh = _with_models(spark, source_dir, sources, M.ORDER_ITEMS_FACT, M.ORDERS_REVIEWS_FACT)
+    return rated_sellers(
+        read_model(wh, M.ORDER_ITEMS_FACT),
+        wh.staging("stg_orders_dataset"),
+        read_model(wh, M.ORDERS_REVIEWS_FACT),
+    )
+
+
+def orders_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state an order went through, of which the order fact keeps only some."""
+    return order_states(_copy(spark, source_dir, "orders_dataset"))
+
+
 # --- whole pipeline -----------------------------------------------------------
 def _built(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> Warehouse:
     wh = Warehouse.fresh(spark).create()

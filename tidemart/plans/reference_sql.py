@@ -527,8 +527,92 @@ SELECT per.order_id, per.payments, per.total_paid, f.payment_value AS kept_value
 FROM per LEFT JOIN f ON per.order_id = f.order_id
 """
 
+CATEGORY_SALES_MONTHLY = f"""
+WITH i AS ({ORDER_ITEMS_FACT}
+), o AS (
+  SELECT order_id, CAST(date_trunc('month', {_utc_date("min(order_purchase_timestamp)")}) AS DATE) AS month
+  FROM orders_dataset GROUP BY order_id
+), p AS (
+  SELECT product_id, min({_norm("product_category_name")}) AS category FROM products_dataset GROUP BY product_id
+), ranked AS (
+  SELECT {_norm("product_category_name")} AS category, {_norm("product_category_name_english")} AS english,
+         row_number() OVER (PARTITION BY {_norm("product_category_name")}
+                            ORDER BY product_category_name_english NULLS FIRST) AS rn
+  FROM product_category_name_translation_dataset
+), names AS (
+  SELECT category, min(english) AS english
+  FROM (SELECT category, COALESCE(english, 'Unknown') AS english FROM ranked WHERE rn = 1
+        UNION ALL SELECT 'pc_gamer', 'PC Gamer'
+        UNION ALL SELECT 'portateis_cozinha_e_preparadores_de_alimentos', 'Kitchen Food Processors')
+  GROUP BY category
+)
+SELECT o.month, COALESCE(p.category, 'Unknown') AS category,
+       COALESCE(names.english, 'Unknown') AS category_english,
+       count(DISTINCT i.order_id) AS orders, count(*) AS items,
+       sum(COALESCE(price, 0.0)) AS revenue, sum(COALESCE(freight_value, 0.0)) AS freight
+FROM i LEFT JOIN o USING (order_id) LEFT JOIN p USING (product_id)
+LEFT JOIN names ON names.category = p.category
+GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_COHORTS = f"""
+WITH f AS ({ORDERS_FACT}
+), placed AS (
+  SELECT order_id, min(order_purchase_timestamp) AS bought FROM f GROUP BY order_id
+), months AS (
+  SELECT DISTINCT customer_unique_id AS person, CAST(date_trunc('month', {_utc_date("bought")}) AS DATE) AS month
+  FROM f JOIN placed USING (order_id)
+  WHERE bought IS NOT NULL AND customer_unique_id <> 'Unknown'
+), firsts AS (
+  SELECT person, min(month) AS cohort_month FROM months GROUP BY person
+)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later,
+       count(*) AS customers
+FROM months JOIN firsts USING (person) GROUP BY 1, 2
+"""
+
+SELLER_SCORECARD = f"""
+WITH i AS ({ORDER_ITEMS_FACT}
+), r AS ({ORDERS_REVIEWS_FACT}
+), o AS (
+  SELECT order_id, max(order_delivered_customer_date) AS delivered, max(order_estimated_delivery_date) AS estimated
+  FROM orders_dataset GROUP BY order_id
+), sold AS (
+  SELECT seller_id, count(*) AS items, sum(COALESCE(price, 0.0)) AS revenue FROM i GROUP BY seller_id
+), served AS (
+  SELECT DISTINCT seller_id, order_id FROM i
+), timely AS (
+  SELECT seller_id, count(*) AS orders, count(delivered) AS delivered_orders,
+         count(*) FILTER (delivered > estimated) AS late_orders
+  FROM served LEFT JOIN o USING (order_id) GROUP BY seller_id
+), scored AS (
+  SELECT seller_id, avg(review_score) AS avg_score
+  FROM served JOIN r USING (order_id) WHERE review_score BETWEEN 1 AND 5 GROUP BY seller_id
+)
+SELECT seller_id, orders, items, revenue, delivered_orders, late_orders, avg_score
+FROM sold JOIN timely USING (seller_id) LEFT JOIN scored USING (seller_id)
+"""
+
+ORDERS_STATUS_HISTORY = """
+WITH states AS (
+  SELECT DISTINCT order_id, order_status, order_purchase_timestamp AS bought, order_approved_at AS approved,
+         order_delivered_carrier_date AS sent, order_delivered_customer_date AS delivered
+  FROM orders_dataset
+)
+SELECT order_id, row_number() OVER (
+         PARTITION BY order_id
+         ORDER BY greatest(bought, approved, sent, delivered) NULLS FIRST, delivered NULLS FIRST, sent NULLS FIRST,
+                  approved NULLS FIRST, bought NULLS FIRST, order_status NULLS FIRST) AS step,
+       order_status, greatest(bought, approved, sent, delivered) AS reached_at, bought, approved, sent, delivered
+FROM states
+"""
+
 REFERENCE_SQL.update(
     {
+        "category_sales_monthly": CATEGORY_SALES_MONTHLY,
+        "customer_cohorts": CUSTOMER_COHORTS,
+        "seller_scorecard": SELLER_SCORECARD,
+        "orders_status_history": ORDERS_STATUS_HISTORY,
         "staging_schema": STAGING_COLUMNS,
         "orphan_items": ORPHAN_ITEMS,
         "payments_understated": PAYMENTS_UNDERSTATED,

@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemart.plans import models as M
-from tidemart.functions.columns import utc_date
+from tidemart.functions.columns import UNKNOWN, normalize_text, utc_date
+from tidemart.operators.joins import lookup
 from tidemart.plans.build import BuildLog, mark_literal, read_model, run_id_of
 from tidemart.sources.warehouse import Warehouse
 
@@ -45,12 +46,14 @@ def payments_of_orders(wh: Warehouse, order_ids: Sequence[str | None]) -> DataFr
     The filter is on the bucket column, so the scan reads only the buckets
     the ids hash to. NULL ids match nothing. Spark drops the bucketed scan
     of a plan that has no join or aggregation on the bucket column, and with
-    it the bucket pruning, unless ``autoBucketedScan`` is off; point lookups
-    want it off, so this sets it for the session.
+    it the bucket pruning, unless ``autoBucketedScan`` is off. The lookup
+    reads through a session of its own with that setting, so that other scans
+    of the table keep theirs.
     """
-    wh.spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    lookups = wh.spark.newSession()
+    lookups.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     ids = sorted({i for i in order_ids if i is not None})
-    stored = wh.mart(M.ORDER_PAYMENTS_FACT.name)
+    stored = lookups.table(wh.mart_name(M.ORDER_PAYMENTS_FACT.name))
     return stored.where(F.col("order_id").isin(ids)).select(*M.ORDER_PAYMENTS_FACT.columns)
 
 
@@ -153,3 +156,129 @@ def split_payments(payments: DataFrame, payment_fact: DataFrame) -> DataFrame:
         "kept_value",
         (F.col("total_paid") - F.coalesce(F.col("kept_value"), F.lit(0.0))).alias("understated_by"),
     )
+
+
+def monthly_category_sales(
+    items: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Orders, item lines, revenue and freight per UTC month of purchase and product category.
+
+    ``items`` and ``categories`` are the item fact and the category dimension;
+    ``orders`` and ``products`` are staged. An order counts in the month of its
+    earliest purchase time, NULL if it has none, whatever its status. Of
+    several categories of a product the first by name counts; lines without
+    one, and categories without an English name, are 'Unknown'. NULL amounts
+    count as 0.
+    """
+    placed = orders.groupBy("order_id").agg(
+        F.trunc(utc_date(F.min("order_purchase_timestamp")), "month").alias("month")
+    )
+    of_product = products.groupBy("product_id").agg(
+        F.min(normalize_text("product_category_name")).alias("category")
+    )
+    english = categories.groupBy(F.col("product_category_name").alias("category")).agg(
+        F.min("product_category_name_translated").alias("category_english")
+    )
+    # Added up per order first, so that counting different orders needs no second pass.
+    sales = (
+        lookup(items.join(placed, "order_id", "left"), of_product, "product_id")
+        .withColumn("category", F.coalesce("category", F.lit(UNKNOWN)))
+        .groupBy("month", "category", "order_id")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.sum(F.coalesce("price", F.lit(0.0))).alias("revenue"),
+            F.sum(F.coalesce("freight_value", F.lit(0.0))).alias("freight"),
+        )
+        .groupBy("month", "category")
+        .agg(
+            F.count("order_id").alias("orders"),
+            *[F.sum(c).alias(c) for c in ("items", "revenue", "freight")],
+        )
+    )
+    return lookup(sales, english, "category").select(
+        "month",
+        "category",
+        F.coalesce("category_english", F.lit(UNKNOWN)).alias("category_english"),
+        "orders",
+        "items",
+        "revenue",
+        "freight",
+    )
+
+
+def purchase_cohorts(orders: DataFrame) -> DataFrame:
+    """How many persons buy again, by month of first purchase and months since.
+
+    ``orders`` is the order fact. A person may have several customer accounts;
+    orders of unknown persons or without a purchase time are left out, and an
+    order counts in the UTC month of its earliest purchase time.
+    """
+    placed = (
+        orders.groupBy("order_id", "customer_unique_id")
+        .agg(F.min("order_purchase_timestamp").alias("own"))
+        .withColumn("placed", F.min("own").over(Window.partitionBy("order_id")))
+        .where(F.col("placed").isNotNull() & (F.col("customer_unique_id") != UNKNOWN))
+    )
+    months = placed.select(
+        "customer_unique_id", F.trunc(utc_date("placed"), "month").alias("month")
+    ).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    return (
+        months.withColumn("cohort_month", first)
+        .withColumn("months_later", F.months_between("month", "cohort_month").cast("int"))
+        .groupBy("cohort_month", "months_later")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+
+
+def rated_sellers(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller: orders, item lines, revenue, deliveries, late deliveries and mean review score.
+
+    ``items`` and ``reviews`` are the facts, ``orders`` is staged. A delivery is
+    late if it comes after the order's estimate, both taken as the latest known.
+    Each review counts once per order and seller, if its score is from 1 to 5.
+    """
+    delivered, estimated = "order_delivered_customer_date", "order_estimated_delivery_date"
+    of_order = orders.groupBy("order_id").agg(
+        F.max(delivered).alias("delivered"), F.max(estimated).alias("estimated")
+    )
+    scores = (
+        reviews.where(F.col("review_score").between(1, 5))
+        .groupBy("order_id")
+        .agg(F.sum("review_score").alias("score"), F.count(F.lit(1)).alias("reviews"))
+    )
+    per_order = items.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum(F.coalesce("price", F.lit(0.0))).alias("revenue")
+    )
+    return (
+        per_order.join(of_order, "order_id", "left")
+        .join(scores, "order_id", "left")
+        .groupBy("seller_id")
+        .agg(
+            F.count("order_id").alias("orders"),
+            F.sum("items").alias("items"),
+            F.sum("revenue").alias("revenue"),
+            F.count("delivered").alias("delivered_orders"),
+            F.count_if(F.col("delivered") > F.col("estimated")).alias("late_orders"),
+            (F.sum("score") / F.sum("reviews")).alias("avg_score"),
+        )
+    )
+
+
+def order_states(orders: DataFrame) -> DataFrame:
+    """Every state the staged rows show an order in, numbered in the order of time.
+
+    A state is a status with the milestones reached. States follow one another
+    by their latest milestone; repeated rows are one state.
+    """
+    milestones = [
+        "order_purchase_timestamp",
+        "order_approved_at",
+        "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+    ]
+    states = orders.select("order_id", "order_status", *milestones).distinct()
+    reached = states.withColumn("reached_at", F.greatest(*milestones))
+    order = [F.asc_nulls_first(c) for c in ("reached_at", *reversed(milestones), "order_status")]
+    step = F.row_number().over(Window.partitionBy("order_id").orderBy(*order))
+    return reached.select("order_id", step.alias("step"), "order_status", "reached_at", *milestones)

@@ -26,6 +26,9 @@ from pyspark.sql.types import StructType
 from tidemart.plans.models import Layout, Model
 from tidemart.sources.warehouse import session_conf
 
+#: Rows a write task or a bucket should hold at most, on average.
+ROWS_PER_TASK = 2_000_000
+
 
 def with_partition_column(df: DataFrame, layout: Layout) -> DataFrame:
     """Add the helper partition column when the layout derives one."""
@@ -34,17 +37,25 @@ def with_partition_column(df: DataFrame, layout: Layout) -> DataFrame:
     return df
 
 
-def write_parallelism(spark: SparkSession) -> int:
-    """Tasks for a partitioned or clustered write: the session's shuffle parallelism.
+def write_parallelism(spark: SparkSession, rows: int) -> int:
+    """Tasks for a partitioned or clustered write of about ``rows`` rows.
 
-    Given explicitly, so adaptive execution cannot merge a small delta that
-    spans many partition folders into a single task writing them one by one.
+    At least the session's shuffle parallelism, given explicitly so that
+    adaptive execution cannot merge a small delta that spans many partition
+    folders into a single task writing them one by one.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+
+
+def buckets_for(rows: int, least: int) -> int:
+    """``least``, doubled until a bucket of a table of ``rows`` rows suits one task."""
+    while least * ROWS_PER_TASK < rows:
+        least *= 2
+    return least
 
 
-def arrange(df: DataFrame, model: Model, bucket_count: int | None = None) -> DataFrame:
-    """Distribute and sort rows for writing in the model's layout."""
+def arrange(df: DataFrame, model: Model, rows: int, bucket_count: int | None = None) -> DataFrame:
+    """Distribute and sort about ``rows`` rows for writing in the model's layout."""
     layout = model.layout
     df = with_partition_column(df, layout)
     if layout.buckets is not None:
@@ -53,7 +64,7 @@ def arrange(df: DataFrame, model: Model, bucket_count: int | None = None) -> Dat
         return df.sortWithinPartitions(*layout.cluster_by) if layout.cluster_by else df
     order = ([layout.partition] if layout.partition else []) + list(layout.cluster_by)
     if order:
-        n = write_parallelism(df.sparkSession)
+        n = write_parallelism(df.sparkSession, rows)
         return df.repartitionByRange(n, *order, *model.key).sortWithinPartitions(*order)
     return df
 
@@ -107,16 +118,25 @@ def create_table(
 
 
 def replace_table(
-    spark: SparkSession, name: str, df: DataFrame, model: Model, bucket_count: int | None = None
+    spark: SparkSession,
+    name: str,
+    df: DataFrame,
+    model: Model,
+    rows: int,
+    bucket_count: int | None = None,
 ) -> int:
     """Create or replace a table from ``df`` with the model's layout; rows written.
 
-    ``bucket_count`` overrides the layout's bucket count for a new table;
-    later appends keep the count the table was created with.
+    ``rows``, about the number of rows in ``df``, sizes the write and the
+    buckets. ``bucket_count`` sets the number of buckets instead; later appends
+    keep the count the table was created with.
     """
     layout = model.layout
-    out, obs = counted(arrange(df, model, bucket_count).select(*table_columns(model)))
-    buckets = (bucket_count or layout.buckets[0], layout.buckets[1]) if layout.buckets else None
+    buckets = None
+    if layout.buckets:
+        buckets = (bucket_count or buckets_for(rows, layout.buckets[0]), layout.buckets[1])
+    arranged = arrange(df, model, rows, buckets and buckets[0])
+    out, obs = counted(arranged.select(*table_columns(model)))
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     create_table(
         spark,
@@ -144,10 +164,10 @@ def stored_bucket_count(spark: SparkSession, name: str) -> int | None:
     return None
 
 
-def append_rows(spark: SparkSession, name: str, df: DataFrame, model: Model) -> int:
-    """Append rows to an existing table, keeping its layout; rows appended."""
+def append_rows(spark: SparkSession, name: str, df: DataFrame, model: Model, rows: int) -> int:
+    """Append about ``rows`` rows to an existing table, keeping its layout; rows appended."""
     buckets = stored_bucket_count(spark, name) if model.layout.buckets else None
-    out, obs = counted(arrange(df, model, buckets).select(*_stored_order(spark, name)))
+    out, obs = counted(arrange(df, model, rows, buckets).select(*_stored_order(spark, name)))
     out.write.insertInto(name)
     return int(obs.get["rows"])
 
@@ -158,7 +178,7 @@ _OVERWRITE_LOCK = threading.Lock()
 
 def overwrite_partitions(spark: SparkSession, name: str, df: DataFrame, model: Model) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay."""
-    arranged = arrange(df, model).select(*_stored_order(spark, name))
+    arranged = arrange(df, model, df.count()).select(*_stored_order(spark, name))
     with _OVERWRITE_LOCK, session_conf(
         spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}
     ):
