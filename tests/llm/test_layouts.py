@@ -45,6 +45,12 @@ def test_mix_holds_every_document(docs, repeat):
     assert all(owners.setdefault(r.slot, (r.source, r.block)) == (r.source, r.block) for r in rows)
 
 
+def test_mix_holds_a_source_without_any_size(spark):
+    sizes = spark.createDataFrame([(1, "a", 50), (2, "a", 70), (3, None, None)], "doc_id long, source string, bytes long")
+    rows = mix_sources(sizes, flatten=0.7, repeat=True).where("pass = 0").collect()
+    assert {r.doc_id: r.bytes for r in rows} == {1: 50, 2: 70, 3: 0}
+
+
 def test_words_are_tokenized_like_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["İstanbul ΟΔΟΣ été ﬁne <|endoftext|> it's I'LL 12ab _x ½ ẞ a\x1cb ǅ 漢字, …. a..b", "", "Á éa.\n\n B!"]

@@ -83,11 +83,11 @@ def mix_sources(
     ``pass`` (0 for the first use), ``block`` (of the source), ``slot`` and
     ``place`` (byte offset in the block) are added or replaced; sort by
     ``slot, place`` for the order of the mix. A NULL source is a source of its
-    own, a NULL text has no bytes, repeated rows are placed one after the
+    own, a NULL text or size is no bytes, repeated rows are placed one after the
     other, and no documents give no rows.
     """
     added = ["bytes", "pass", "block", "slot", "place"]
-    size = F.col("bytes") if "text" not in docs.columns else F.coalesce(F.octet_length("text"), F.lit(0))
+    size = F.coalesce(F.octet_length("text") if "text" in docs.columns else F.col("bytes"), F.lit(0))
     packed = docs.select(
         F.struct(*[c for c in docs.columns if c not in added]).alias("_row"),
         F.col("source").alias("_source"),
