@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemart.llm.archives import parse_arc, read_arc, read_warc, to_warc, write_warc
-from tidemart.llm.mixing import mix_sources, schedule, shares_of_period
+from tidemart.llm.mixing import UNITS, branchings, mix_sources, shares_of_period, slot_of, turns_before
 from tidemart.llm.packing import WordTokenizer, nonnegative_least_squares, pack_documents, plan_patterns
 from tidemart.llm.sharding import best_fit_decreasing, even_shards, shard_documents
 from tidemart.llm.vectors import top_inner_products
@@ -29,12 +29,33 @@ def docs(spark):
 def test_every_stretch_of_the_schedule_is_within_a_block_of_its_shares():
     slots = shares_of_period({"a": 0.61, "b": 0.2, "c": 0.15, "d": 0.04, None: 0.0001}, 500)
     assert sum(slots.values()) == 500 and min(slots.values()) == 1
-    placed = schedule(slots)
+    steps = branchings(slots)
+    placed = {s: [slot_of(turn, steps[s]) for turn in range(n)] for s, n in slots.items()}
+    assert sorted(sum(placed.values(), [])) == list(range(500))
     for source, share in slots.items():
         done = np.isin(np.arange(500), placed[source]).cumsum()
         assert np.abs(done - share / 500 * np.arange(1, 501)).max() < 1
 
 
+def test_shares_hold_however_long_the_mix():
+    weights = {"a": 0.61234567, "b": 0.2, "c": 0.18764433, "d": 0.00001}
+    steps = branchings(shares_of_period(weights, UNITS))
+    for slots in (10**5, 10**7 + 1, 10**10 + 7):
+        counts = {s: turns_before(slots, steps[s]) for s in weights}
+        assert sum(counts.values()) == slots
+        assert all(abs(n - weights[s] * slots) < 2 for s, n in counts.items())
+        assert all(slot_of(n - 1, steps[s]) < slots <= slot_of(n, steps[s]) for s, n in counts.items() if n)
+
+
+def test_small_sources_get_their_share_of_the_bytes(spark):
+    sizes = [(i, "large", 999) for i in range(2000)] + [(5000 + i, "small", 99) for i in range(30)]
+    table = spark.createDataFrame(sizes, "doc_id long, source string, bytes long")
+    rows = mix_sources(table, {"large": 0.7, "small": 0.3}, block_bytes=20_000, repeat=True).toPandas()
+    done = (rows.assign(size=rows.bytes + 1).pivot_table("size", "slot", "source", "sum", 0)).cumsum()
+    assert (done.small - 0.3 * 10_000 * (done.index + 1)).abs().max() < 20_000 + 1000
+    assert (done.large - 0.7 * 10_000 * (done.index + 1)).abs().max() < 20_000 + 1000
+
+
 @pytest.mark.parametrize("repeat", [False, True])
 def test_mix_holds_every_document(docs, repeat):
     rows = mix_sources(docs, {"s0": 0.1, "s3": 0.5}, block_bytes=2000, repeat=repeat).collect()

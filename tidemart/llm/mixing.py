@@ -1,15 +1,15 @@
 """Interleave the sources of a corpus so that every prefix has the target mix.
 
-Each source is cut into blocks of about equal size. Blocks are scheduled like
-unit jobs with proportionate progress: the ``i``-th block of a source that is
-to have the share ``w`` of the mix may be placed from slot ``floor(i / w)`` on
-and must be placed before slot ``ceil((i + 1) / w)``. Placing, slot by slot,
-the released block with the earliest deadline meets all deadlines, so after
-any number of slots each source is less than one block away from its share.
-
-With shares that are fractions of a fixed period the schedule repeats after
-that period. Only one period is worked out, on a few thousand slots; every
-document then finds its slot by arithmetic, however large the corpus is.
+Each source is cut into blocks of equal size, and a binary tree of the sources
+says whose block comes next. The root deals the slots to its two branches in
+proportion to their shares, rounding to the nearest whole slot, each branch
+deals what it gets to its own branches, and so on down to the sources. The tree
+is built like a Huffman code, from the smallest shares up. An error of half a
+slot at one branching shrinks with the share passed on at the next, so after any
+number of slots a source is less than two blocks away from its share. Blocks are half as large as the deviation allowed.
+
+Nothing is carried from slot to slot: a document finds its slot from the number
+of its block by one division per level of the tree, however large the corpus is.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.common import checkpointed, with_running_totals
+from tidemart.llm.common import with_running_totals
 
-#: Slots after which the schedule repeats; shares are rounded to fractions of it.
-PERIOD = 4096
+#: Units in which shares are counted; finer than a block in any corpus.
+UNITS = 1 << 40
 
 
 def shares_of_period(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
@@ -40,25 +40,38 @@ def shares_of_period(weights: Mapping[str | None, float], period: int) -> dict[s
     return slots
 
 
-def schedule(slots: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source within one period, earliest deadline first."""
-    period = sum(slots.values())
-    names = sorted(slots, key=str)
-    waiting = [(0, n) for n in range(len(names))]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, int]] = []
-    placed: dict[str | None, list[int]] = {s: [] for s in names}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, n = heapq.heappop(waiting)
-            share, done = slots[names[n]], len(placed[names[n]])
-            heapq.heappush(ready, (-(-(done + 1) * period // share), n))
-        _, n = heapq.heappop(ready)
-        mine = placed[names[n]]
-        mine.append(slot)
-        if len(mine) < slots[names[n]]:
-            heapq.heappush(waiting, (len(mine) * period // slots[names[n]], n))
-    return placed
+def branchings(units: Mapping[str | None, int]) -> dict[str | None, list[tuple[int, int, int]]]:
+    """The way of each source from its leaf to the root of the tree.
+
+    Each step has the units of the branch, those of both branches together, and
+    where rounding starts. Both branches round alike, so they never share a slot.
+    """
+    steps: dict[str | None, list[tuple[int, int, int]]] = {s: [] for s in units}
+    trees = [(n, i, [s]) for i, (s, n) in enumerate(sorted(units.items(), key=lambda x: str(x[0])))]
+    heapq.heapify(trees)
+    while len(trees) > 1:
+        (a, _, left), (b, i, right) = heapq.heappop(trees), heapq.heappop(trees)
+        half = (a + b) // 2
+        for s in left:
+            steps[s].append((a, a + b, half))
+        for s in right:
+            steps[s].append((b, a + b, a + b - 1 - half))
+        heapq.heappush(trees, (a + b, i, left + right))
+    return steps
+
+
+def slot_of(turn: int, steps: list[tuple[int, int, int]]) -> int:
+    """The slot of a source's block number ``turn``, both from 0."""
+    for mine, both, start in steps:
+        turn = ((turn + 1) * both - start - 1) // mine
+    return turn
+
+
+def turns_before(slot: int, steps: list[tuple[int, int, int]]) -> int:
+    """How many blocks of a source have their slot before ``slot``."""
+    for mine, both, start in reversed(steps):
+        slot = (slot * mine + start) // both
+    return slot
 
 
 def mix_sources(
@@ -76,11 +89,14 @@ def mix_sources(
     small sources gain). With ``repeat``, sources that run out start again
     until every source has been used in full, so the shares hold to the end;
     otherwise each document occurs once, and a source that runs out leaves its
-    later slots empty.
+    later slots empty. A source without any text is not repeated. After any slot
+    each source is less than ``block_bytes``, and the rest of a document, away
+    from its share.
 
     ``docs`` has ``doc_id``, ``source`` and either ``text`` or a column
     ``bytes`` with its size. All its columns are kept, and ``bytes``,
-    ``pass`` (0 for the first use), ``block`` (of the source), ``slot`` and
+    ``pass`` (0 for the first use), ``block`` (of the source, counted on through
+    its passes), ``slot`` and
     ``place`` (byte offset in the block) are added or replaced; sort by
     ``slot, place`` for the order of the mix. A NULL source is a source of its
     own, a NULL text or size is no bytes, repeated rows are placed one after the
@@ -103,33 +119,39 @@ def mix_sources(
     if any(w <= 0 for w in targets.values()):
         raise ValueError("target weights must be positive")
 
-    period = max(PERIOD, 16 * len(targets))
-    slots = shares_of_period(targets, period) if targets else {}
-    turns = schedule(slots)
-    blocks = {r["_source"]: -(-r.bytes // block_bytes) for r in measured}
-    end = max((b - 1) // slots[s] * period + turns[s][(b - 1) % slots[s]] + 1 for s, b in blocks.items()) if blocks else 0
+    half = max(1, block_bytes // 2)
+    steps = branchings(shares_of_period(targets, UNITS)) if targets else {}
+    blocks = {r["_source"]: -(-r.bytes // half) for r in measured}
+    end = max((slot_of(b - 1, steps[s]) + 1 for s, b in blocks.items()), default=0)
     plan = []
-    for s, b in blocks.items():
-        rest = sum(t < end % period for t in turns[s])
-        plan.append((s, b, end // period * slots[s] + rest if repeat else b, turns[s]))
-    plan_df = docs.sparkSession.createDataFrame(plan, "_name string, _blocks long, _scheduled long, _turns array<int>")
+    for r in measured:
+        s = r["_source"]
+        again = repeat and r.bytes > r.rows
+        plan.append((s, r.bytes, turns_before(end, steps[s]) * half if again else r.bytes, steps[s]))
+    plan_df = docs.sparkSession.createDataFrame(
+        plan, "_name string, _once long, _wanted long, _steps array<struct<mine: long, both: long, start: long>>"
+    )
 
     rows = sum(r.rows for r in measured)
     placed = with_running_totals(packed, "_source", ["_id", "_bytes"], {"_start": F.col("_bytes")}, rows, len(plan))
-    block = F.floor(F.col("_start") / block_bytes)
-    turn = F.col("block") + F.col("pass") * F.col("_blocks")
-    share = F.size("_turns")
+    last = F.floor((F.col("_wanted") - 1 - F.col("_start")) / F.col("_once"))
+
+    def climb(turn: Column, step: Column) -> Column:
+        # The product can pass 64 bits, the quotient is a slot again.
+        product = (turn + 1).cast("decimal(19,0)") * step["both"].cast("decimal(13,0)")
+        return F.call_function("div", product - step["start"] - 1, step["mine"].cast("decimal(13,0)"))
+
     return (
         placed.join(F.broadcast(plan_df), F.col("_source").eqNullSafe(F.col("_name")))
-        .withColumn("block", block)
-        .withColumn("_last", F.floor((F.col("_scheduled") - 1 - F.col("block")) / F.col("_blocks")))
-        .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last"))))
+        .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+        .withColumn("_at", F.col("pass") * F.col("_once") + F.col("_start"))
+        .withColumn("block", F.floor(F.col("_at") / half))
         .select(
             "_row.*",
             (F.col("_bytes") - 1).alias("bytes"),
             "pass",
             "block",
-            (F.floor(turn / share) * period + F.element_at("_turns", (turn % share + 1).cast("int"))).alias("slot"),
-            (F.col("_start") % block_bytes).alias("place"),
+            F.aggregate("_steps", F.col("block"), climb).alias("slot"),
+            (F.col("_at") % half).alias("place"),
         )
     )
