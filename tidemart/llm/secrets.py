@@ -26,8 +26,10 @@ PATTERNS = {
     "assign": r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "random": r"[A-Za-z0-9+/_-]{20,}={0,2}",
 }
+#: Strings that may be random: the longest runs over each set of characters that
+#: encodings use. A key is thus tested apart from a path or name that it touches.
+RUNS = (r"[A-Za-z0-9+/]{20,}={0,2}", r"[A-Za-z0-9_-]{20,}={0,2}", r"[A-Za-z0-9]{20,}={0,2}")
 #: Least length of an assigned value.
 ASSIGNED = 12
 FALSE_RATE = 0.05
@@ -47,11 +49,11 @@ ENCODINGS = (
 _SPAN = "struct<start: int, kind: int, end: int, text: string>"
 
 
-def _spans(text: Column, kind: str) -> Column:
-    """All matches of a kind, leftmost and without overlap, as ``_SPAN`` structs."""
-    pattern = F.lit(PATTERNS[kind])
+def _spans(text: Column, kind: str, regex: str) -> Column:
+    """All matches of ``regex``, leftmost and without overlap, as ``_SPAN`` structs."""
+    pattern = F.lit(regex)
     # What lies between the matches gives their places.
-    between = F.transform(F.split(text, PATTERNS[kind], -1), F.char_length)
+    between = F.transform(F.split(text, regex, -1), F.char_length)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     values = F.regexp_extract_all(text, pattern, F.lit(2)) if kind == "assign" else matches
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
@@ -66,7 +68,7 @@ def _spans(text: Column, kind: str) -> Column:
     found = F.aggregate(parts, start, add, lambda done: done["spans"])
     if kind == "assign":
         found = F.filter(found, lambda s: F.char_length(s["text"]) >= ASSIGNED)
-    return F.when(text.rlike(PATTERNS[kind]), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.when(text.rlike(regex), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -77,14 +79,14 @@ def _upper_tail(z: Column) -> Column:
 def randomness(strings: Column) -> Column:
     """For each string of an array, the chance that a random one fails the battery as clearly.
 
-    NULL for strings that are not encoded data: those without a digit or
-    without a letter, or of characters that no encoding mixes.
+    NULL for strings that are not encoded data: those without a letter, words
+    of small letters only, or characters that no encoding mixes.
     """
 
     # Each step names what the next ones use, so that nothing is worked out twice.
     def decode(string: Column) -> Column:
         bare = F.rtrim(string, F.lit("="))
-        encoded = bare.rlike("[0-9]") & bare.rlike("[A-Za-z]")
+        encoded = bare.rlike("[A-Za-z]") & bare.rlike("[^a-z]")
         alphabet = F.coalesce(*[F.when(encoded & bare.rlike(p), F.lit(a)) for p, a in ENCODINGS])
         return F.struct(bare.alias("s"), alphabet.alias("alphabet"), F.char_length(bare).cast("double").alias("n"))
 
@@ -137,7 +139,9 @@ def randomness(strings: Column) -> Column:
 def _tested(docs: DataFrame) -> DataFrame:
     """Add ``_base``, the spans of known form, and ``_strings``, other long strings with their ``chance``."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.withColumns({f"_{kind}": _spans(text, kind) for kind in KINDS}).withColumn(
+    runs = F.array_distinct(F.concat(*[_spans(text, "random", run) for run in RUNS]))
+    known = {f"_{kind}": _spans(text, kind, regex) for kind, regex in PATTERNS.items()}
+    found = docs.withColumns(known | {"_random": runs}).withColumn(
         "_base", F.array_sort(F.concat("_assign", "_access", "_hex"))
     )
 
@@ -192,8 +196,14 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     random = F.filter(
         "_strings", lambda t: t["chance"] > F.get(limits, _band(F.char_length(t["span"]["text"])))
     )
-    spans = F.array_sort(F.concat("_base", F.transform(random, lambda t: t["span"])))
-    return _tested(docs).select(*docs.columns, F.col("_base").alias("base_spans"), spans.alias("secret_spans"))
+    found = _tested(docs).withColumn("_random", F.transform(random, lambda t: t["span"]))
+
+    def whole(s: Column) -> Column:
+        length = F.char_length(s["text"])
+        return ~F.exists("_random", lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (F.char_length(o["text"]) > length))
+
+    spans = F.array_sort(F.concat("_base", F.filter("_random", whole)))
+    return found.select(*docs.columns, F.col("_base").alias("base_spans"), spans.alias("secret_spans"))
 
 
 def listed(spans: Column) -> Column:
