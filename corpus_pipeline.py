@@ -2,7 +2,8 @@
 
 Each stage reads what the one before it kept, as Parquet: documents of poor
 quality go, one document of each group of near-duplicates stays, secrets are
-blacked out, the sources are interleaved, and the tokens are packed.
+blacked out, small sources are lifted and all are interleaved, and the tokens
+are packed in the order of that mix.
 """
 
 from __future__ import annotations
@@ -24,6 +25,11 @@ from tidemart.llm.secrets import redacted, with_secrets
 from tidemart.sources.warehouse import checkpoint_root
 
 
+#: Parts of the mix that are packed one after the other, at most, and the slots
+#: of half a MiB that each has at least, so that its sequences can be filled.
+STRETCHES, STRETCH_SLOTS = 32, 64
+
+
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely good than not, judged by two thirds of the labels."""
     labels = read_table(spark, sf_dir, "labels").where(third(F.col("doc_id")) != 1)
@@ -45,15 +51,19 @@ def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents once, ordered so that every stretch holds the sources in proportion to their size."""
+    """All documents with their ``slot`` in a mix that lifts small sources, repeating them as needed."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")
-    mixed = mix_sources(docs.select("doc_id", "source", size, F.struct(*docs.columns).alias("row")))
-    return mixed.orderBy("slot", "place").select("row.*")
+    row = F.struct(*[c for c in docs.columns if c != "slot"]).alias("row")
+    mixed = mix_sources(docs.select("doc_id", "source", size, row), flatten=0.7, repeat=True)
+    return mixed.orderBy("slot", "place").select("row.*", "slot")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    """Where each piece of each document lies in sequences of 2048 tokens, which follow the mix."""
+    slots = (docs.agg(F.max("slot")).first()[0] or 0) + 1
+    stretches = min(STRETCHES, slots // STRETCH_SLOTS + 1)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return pack_documents(docs, tokenizer, stretch=F.floor(F.col("slot") * stretches / slots))
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemart.llm.archives import parse_arc, read_arc, read_warc, to_warc, write_warc
 from tidemart.llm.mixing import UNITS, branchings, mix_sources, shares_of_period, slot_of, turns_before
 from tidemart.llm.packing import WordTokenizer, nonnegative_least_squares, pack_documents, plan_patterns
@@ -104,6 +105,22 @@ def test_packed_pieces_are_gapless_and_complete(docs, length):
     assert rows["length"].sum() == rows[rows.start == 0]["doc_tokens"].sum() and (rows.start == 0).sum() == 305
 
 
+def test_sequences_follow_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STRETCH_SLOTS", 1)
+    rows = [(i, "word " * (i * 37 % 900 + 2000 * (i % 5 > 0)), "small" if i % 5 == 0 else "large") for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.interleave_sources(spark, table, "").localCheckpoint()
+    share = mixed.groupBy("source").agg(F.sum(F.octet_length("text"))).toPandas().set_index("source").iloc[:, 0]
+    sizes = table.groupBy("source").agg(F.sum(F.octet_length("text"))).toPandas().set_index("source").iloc[:, 0]
+    assert share.small / share.large > 1.3 * sizes.small / sizes.large
+    packed = corpus_pipeline.pack_sequences(spark, mixed, "").toPandas()
+    slots = mixed.groupBy("doc_id").agg(F.min("slot").alias("slot"), F.count("*").alias("uses")).toPandas()
+    assert (packed.start == 0).sum() == slots.uses.sum()
+    assert sorted(packed.sequence_id.unique()) == list(range(packed.sequence_id.max() + 1))
+    once = packed.merge(slots[slots.uses == 1], on="doc_id")
+    assert once.slot.nunique() > 3 and once.sequence_id.corr(once.slot) > 0.9
+
+
 def test_best_fit_takes_the_tightest_shard():
     assert best_fit_decreasing([7, 5, 3, 2], 10) == [0, 1, 0, 1]
     assert sorted(np.bincount(even_shards([90, 10, 10, 10, 10], 3)).tolist()) == [1, 2, 2]

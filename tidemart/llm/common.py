@@ -32,7 +32,13 @@ def small(df: DataFrame, rows: int) -> DataFrame:
 
 
 def with_running_totals(
-    df: DataFrame, key: str, order: Sequence[str], totals: Mapping[str, Column], rows: int, keys: int
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    totals: Mapping[str, Column],
+    rows: int,
+    keys: int,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add, per value of ``key``, the sum of a quantity over all rows that come before.
 
@@ -41,10 +47,11 @@ def with_running_totals(
     then by ``order`` itself. That lets a key with most of the rows be split
     over about ``sqrt(rows)`` parts: each part is summed on its own, and a
     second, small sum over the parts gives what comes before each part.
-    ``rows`` and ``keys`` are the numbers of rows and of distinct keys. NULL
-    is a key like any other.
+    ``rows`` and ``keys`` are the numbers of rows and of distinct keys, and
+    ``largest`` the rows of the largest key, if known. NULL is a key like any
+    other.
     """
-    parts = max(1, math.isqrt(rows))
+    parts = max(1, math.isqrt(rows if largest is None else largest))
     split = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
     before = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inside = split.withColumns(

@@ -13,6 +13,7 @@ then finds its sequence from its rank among the pieces of its bin.
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -79,11 +80,13 @@ class WordTokenizer(dict):
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
-def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, with_ids: bool = False) -> DataFrame:
+def tokenize_pieces(
+    docs: DataFrame, tokenizer: str, length: int, end_id: int, with_ids: bool = False, stretch: Column | None = None
+) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id`` and cut them every ``length`` ids.
 
     Returns per piece: ``doc_id``, ``start``, ``length``, ``ids_crc32`` (over
-    little-endian unsigned 32-bit ids), ``doc_tokens`` and, on request, ``ids``.
+    little-endian unsigned 32-bit ids), ``doc_tokens``, ``_stretch`` (0 if not given) and, on request, ``ids``.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -94,19 +97,20 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, w
         words = _TOKENIZERS[tokenizer]
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, part in zip(batch["doc_id"], batch["text"], batch["_stretch"]):
                 ids = words.encode(text or "") + end
                 tokens = len(ids) // 4
                 for start in range(0, tokens, length):
                     piece = ids[4 * start : 4 * (start + length)]
-                    row = (doc_id, start, len(piece) // 4, zlib.crc32(piece), tokens)
+                    row = (doc_id, start, len(piece) // 4, zlib.crc32(piece), tokens, part)
                     rows.append((*row, np.frombuffer(piece, "<u4").astype("i4")) if with_ids else row)
             yield pd.DataFrame(rows, columns=names)
 
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "_stretch"] + ["ids"] * with_ids
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, schema)
+    schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, _stretch long" + ", ids array<int>" * with_ids
+    part = (F.lit(0) if stretch is None else stretch).cast("long").alias("_stretch")
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), part).mapInPandas(cut, schema)
 
 
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -175,8 +179,21 @@ def plan_patterns(counts: np.ndarray) -> list[tuple[dict[int, int], int]]:
     return planned
 
 
+def even_stride(total: int) -> int:
+    """A step that visits ``total`` places once each and spreads every run of steps over all of them."""
+    stride = max(1, round(total * 0.618034))
+    while math.gcd(stride, total) > 1:
+        stride += 1
+    return stride
+
+
 def pack_documents(
-    docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, with_ids: bool = False
+    docs: DataFrame,
+    tokenizer: str,
+    length: int = 2048,
+    end_id: int = 1,
+    with_ids: bool = False,
+    stretch: Column | None = None,
 ) -> DataFrame:
     """Place the tokens of all documents in sequences of at most ``length`` ids.
 
@@ -186,27 +203,48 @@ def pack_documents(
     sequence follow each other without a gap. A NULL or empty text is one
     piece holding only the end id, repeated rows are packed each on its own,
     and no documents give no rows.
+
+    ``stretch`` numbers consecutive parts of an order to keep, a few dozen at
+    most: each is packed on its own, its sequences come before those of the
+    next, and inside it long and short pieces are spread evenly.
     """
     width = -(-length // BINS)
-    pieces = checkpointed(tokenize_pieces(docs, tokenizer, length, end_id, with_ids)).withColumn(
-        "_bin", F.least(F.ceil(F.col("length") / width), F.lit(length // width)).cast("int")
+    bins = length // width + 1
+    nth_bin = F.least(F.ceil(F.col("length") / width), F.lit(bins - 1))
+    pieces = checkpointed(tokenize_pieces(docs, tokenizer, length, end_id, with_ids, stretch)).withColumn(
+        "_bin", F.col("_stretch") * bins + nth_bin
     )
-    counts = np.zeros(length // width + 1, dtype=np.int64)
+    histograms: dict[int, np.ndarray] = {}
     for row in pieces.groupBy("_bin").count().collect():
-        counts[row["_bin"]] = row["count"]
-    slots, used, first = [], np.zeros_like(counts), 0
-    for pattern, times in plan_patterns(counts):
-        slot = 0
-        for x, n in pattern.items():
-            slots.append((x, int(used[x]), int(used[x]) + n * times, first, times, slot))
-            used[x] += n * times
-            slot += n
-        first += times
+        part, x = divmod(row["_bin"], bins)
+        histograms.setdefault(part, np.zeros(bins, dtype=np.int64))[x] = row["count"]
+    slots, begin = [], 0
+    for part, counts in sorted(histograms.items()):
+        patterns, used, first = plan_patterns(counts), np.zeros_like(counts), 0
+        total = sum(times for _, times in patterns)
+        stride = 1 if stretch is None else even_stride(total)
+        for pattern, times in patterns:
+            slot = 0
+            for x, n in pattern.items():
+                ranks = int(used[x]), int(used[x]) + n * times
+                slots.append((part * bins + x, *ranks, first, times, slot, begin, total, stride))
+                used[x] += n * times
+                slot += n
+            first += times
+        begin += total
     plan = docs.sparkSession.createDataFrame(
-        slots, "_of int, _from long, _to long, _first long, _times long, _slot int"
+        slots,
+        "_of long, _from long, _to long, _first long, _times long, _slot int, _begin long, _total long, _stride long",
     )
+    rows, largest = sum(int(h.sum()) for h in histograms.values()), max((int(h.max()) for h in histograms.values()), default=0)
     ranked = with_running_totals(
-        pieces, "_bin", ["doc_id", "start", "ids_crc32"], {"_rank": F.lit(1)}, int(counts.sum()), len(counts)
+        pieces,
+        "_bin",
+        ["doc_id", "start", "ids_crc32"],
+        {"_rank": F.lit(1)},
+        rows,
+        bins * len(histograms),
+        None if stretch is None else largest,
     )
     nth = F.col("_rank") - F.col("_from")
     earlier = Window.partitionBy("sequence_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
@@ -215,8 +253,8 @@ def pack_documents(
             F.broadcast(plan),
             (F.col("_bin") == F.col("_of")) & (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")),
         )
-        .withColumn("sequence_id", F.col("_first") + nth % F.col("_times"))
+        .withColumn("sequence_id", F.col("_begin") + (F.col("_first") + nth % F.col("_times")) * F.col("_stride") % F.col("_total"))
         .withColumn("_slot", F.col("_slot") + F.floor(nth / F.col("_times")))
         .withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
-        .select(*[c for c in pieces.columns if c != "_bin"], "sequence_id", "offset")
+        .select(*[c for c in pieces.columns if c not in ("_bin", "_stretch")], "sequence_id", "offset")
     )
