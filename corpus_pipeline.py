@@ -37,9 +37,9 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its shingles of five words."""
+    """One document of each group that shares 80 % of its shingles of five words, and one row of each document."""
     copies = near_duplicates(docs, words=5, percent=80).where("NOT kept").select("doc_id")
-    return docs.join(small(copies, docs.count()), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(small(copies, docs.count()), "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
