@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm.common import read_table
+from tidemart.llm.encoding import decoded, token_ids
 from tidemart.llm.labelled import third
 from tidemart.llm.mixing import mix_sources
 from tidemart.llm.neardup import near_duplicates
 from tidemart.llm.packing import pack_documents
+from tidemart.llm.phrases import collocations
 from tidemart.llm.quality import fit_quality, quality_score
 from tidemart.llm.secrets import KINDS, listed, with_secrets
 from tidemart.llm.sharding import shard_documents
@@ -99,3 +101,20 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others."""
     return top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the token ids of all documents, and of the texts that the ids decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    encoded = read_table(spark, folder, "documents").select("doc_id", token_ids(F.col("text"), tokenizer).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decoded(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations(read_table(spark, folder, "documents"))
