@@ -46,13 +46,15 @@ def test_ids_are_those_of_the_whole_text(monkeypatch, name, bits):
     plain, encoder, made = Tokenizer.from_file(tokenizer_file(name)), ChunkEncoder(tokenizer_file(name)), random.Random(bits)
     for _ in range(600):
         text = "".join(made.choice(SIGNS) for _ in range(made.randrange(200)))
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr(text)
+        assert encoder.decode(encoder.encode(text)) == plain.decode(ids, skip_special_tokens=False)
 
 
 def test_a_shared_passage_is_encoded_once(monkeypatch):
     encoder, calls = ChunkEncoder(tokenizer_file("word_bpe_49k.json")), []
-    plain = encoder.ids
-    monkeypatch.setattr(encoder, "ids", lambda text: calls.append(len(text)) or plain(text))
+    plain = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda text: calls.append(len(text)) or plain(text))
     made = random.Random(3)
     passage = " ".join(made.choice(["river", "stone", "cloud", "lamp", "quiet"]) for _ in range(5000))
     encoder.encode(passage)

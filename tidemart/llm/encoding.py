@@ -10,7 +10,8 @@ word may go on in the next chunk. At each join, what lies between the last seam
 before it and the first seam after it is therefore encoded anew. A seam is a
 white space that follows something else. Tokenizers that split texts into words
 never put a token across one, so from seam to seam the tokens are those of the
-whole text. Where a chunk has no seam, the repair grows over it.
+whole text. Where a chunk has no seam, the repair grows over it. What lies between
+two seams is encoded once as well, since most words of a new chunk are known.
 
 Token ids are kept as little-endian unsigned 32-bit integers in a binary column,
 as training jobs map them: ``numpy.frombuffer(ids, "<u4")``.
@@ -21,6 +22,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -32,13 +34,18 @@ from tokenizers import Tokenizer
 CUT_BITS = 9
 #: Bytes that the rolling hash sees.
 WINDOW = 32
-#: Characters of chunks that a worker remembers before it starts afresh, and bytes cut at once.
-CHARACTERS_KEPT, CUT_AT_ONCE = 1 << 25, 1 << 22
+#: Bytes of chunks and number of words that a worker remembers before it starts afresh.
+BYTES_KEPT, WORDS_KEPT = 1 << 23, 400_000
+#: Bytes cut at once.
+CUT_AT_ONCE = 1 << 22
 
 #: A number for each byte value, scattered by a multiplication.
 _GEAR = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
 _SEAM = re.compile(r"(?<=\S)[ \n]")
 _LAST_SEAM = re.compile(r"(?s).*(?<=\S)(?=[ \n])")
+#: What lies between two seams: white space that does not open a seam goes with what is before it.
+#: Plain letters are also kept apart from punctuation after them, which tokenizers never join.
+_BETWEEN = re.compile(r"[ \n]?[A-Za-z]+(?=[ \n.,;:!?]|\Z)|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 
 
 def cuts(data: bytes) -> list[int]:
@@ -68,16 +75,33 @@ class ChunkEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         #: Per chunk: the text up to its first seam, the ids from there to its last seam, the text after it.
         self.chunks: dict[bytes, tuple[str, bytes, str] | None] = {}
-        #: Ids of what was encoded at joins.
-        self.joins: dict[str, bytes] = {}
         self.kept = 0
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self.words: dict[str, bytes] = {}
+        #: How the tokenizer writes a blank before a word, and whether it keeps capital letters.
+        seen = " B" if self.tokenizer.normalizer is None else self.tokenizer.normalizer.normalize_str(" B")
+        written = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(seen))
+        self.blank, self.capitals = written[:-1], written.endswith("B")
+
+    def _encode_word(self, word: str) -> bytes:
+        bare = word.removeprefix(" ")
+        if bare.isascii() and bare.isalpha():
+            # Nothing but case changes in plain letters before they reach the model.
+            text = (self.blank if bare != word else "") + (bare if self.capitals else bare.lower())
+            return np.array([token.id for token in self.model.tokenize(text)], "<u4").tobytes()
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encode_words(self, text: str) -> bytes:
+        """The ids of text that begins and ends at a seam or at an end of the whole text."""
+        found = _BETWEEN.findall(text)
+        for word in found:
+            if word not in self.words:
+                self.words[word] = self._encode_word(word)
+        return b"".join([self.words[word] for word in found])
 
     def _chunk(self, data: bytes) -> tuple[str, bytes, str] | None:
         """The parts of a chunk; None if it has no seam."""
@@ -87,21 +111,17 @@ class ChunkEncoder:
             parts = None
             if first:
                 start, end = first.start(), _LAST_SEAM.match(text).end()
-                parts = text[:start], self.ids(text[start:end]) if end > start else b"", text[end:]
+                parts = text[:start], self._encode_words(text[start:end]), text[end:]
             self.chunks[data] = parts
             self.kept += len(data)
         return self.chunks[data]
 
-    def _join(self, text: str) -> bytes:
-        if text not in self.joins:
-            self.joins[text] = self.ids(text)
-            self.kept += len(text)
-        return self.joins[text]
-
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, exactly those of the tokenizer."""
-        if self.kept > CHARACTERS_KEPT:
-            self.chunks, self.joins, self.kept = {}, {}, 0
+        if self.kept > BYTES_KEPT:
+            self.chunks, self.kept = {}, 0
+        if len(self.words) > WORDS_KEPT:
+            self.words = {}
         data, start = text.encode("utf-8", "surrogatepass"), 0
         done, open_text = [], []
         for end in cuts(data):
@@ -111,10 +131,22 @@ class ChunkEncoder:
                 open_text.append(piece.decode("utf-8", "surrogatepass"))
             else:
                 head, ids, tail = parts
-                done += [self._join("".join([*open_text, head])), ids]
+                done += [self._encode_words("".join([*open_text, head])), ids]
                 open_text = [tail]
             start = end
-        return b"".join([*done, self._join("".join(open_text))])
+        return b"".join([*done, self._encode_words("".join(open_text))])
+
+    @cached_property
+    def _tokens(self) -> list[str]:
+        return [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+
+    def decode(self, ids: bytes) -> str:
+        """The text of token ids, exactly as the tokenizer decodes them."""
+        numbers = np.frombuffer(ids, "<u4").tolist()
+        if self.tokenizer.decoder is None:
+            # Without a decoder, the text is the tokens with blanks between them.
+            return " ".join([self._tokens[i] for i in numbers])
+        return self.tokenizer.decode(numbers, skip_special_tokens=False)
 
 
 _ENCODERS: dict[str, ChunkEncoder] = {}
@@ -149,10 +181,8 @@ def decoded(ids: Column, tokenizer: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        plain = _encoder(tokenizer).tokenizer
+        encoder = _encoder(tokenizer)
         for rows in batches:
-            yield pd.Series(
-                [plain.decode(np.frombuffer(r or b"", "<u4").tolist(), skip_special_tokens=False) for r in rows], dtype=object
-            )
+            yield pd.Series([encoder.decode(ids or b"") for ids in rows], dtype=object)
 
     return decode(ids)

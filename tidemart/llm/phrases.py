@@ -162,7 +162,8 @@ def _word_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for lang, words in _by_language(batch):
                 phrase, keys, counts = count_words(words)
-                yield pd.DataFrame({"lang": lang, "phrase": phrase, "key": keys.view(np.int64), "n": counts})
+                if len(keys):
+                    yield pd.DataFrame({"lang": lang, "phrase": phrase, "key": keys.view(np.int64), "n": counts})
 
     found = docs.mapInPandas(count, "lang string, phrase string, key long, n long")
     return found.groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n"))
