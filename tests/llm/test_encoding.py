@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemart.llm import encoding
-from tidemart.llm.encoding import ChunkEncoder, cuts, decoded, token_ids
+from tidemart.llm.encoding import ChunkEncoder, cuts, decoded, round_trip, token_ids
 
 #: Letters, marks, spaces and signs on which tokenizers split, join or rewrite texts.
 SIGNS = [*"abcXYZ019.,'!?-_ \n\t\r", "  ", " '", "'s", "İ", "́", "̇", "ﬁ", "漢", "字", "😀", "‍", "\xa0", "\x85", "\x1c", "Σ", "<|endoftext|>"]
@@ -68,9 +68,10 @@ def test_odd_texts_survive_the_round_trip(spark):
     texts = [None, "", " ", "a", "one  two\n\nthree\t", "漢字" * 40_000, "word " * 100_000, "x" * 3000, "a", "İKİ, üç"]
     rows = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     found = rows.select("doc_id", "text", "ids", token_ids(F.col("text"), path).alias("tokens")).select(
-        "*", decoded(F.col("tokens"), path).alias("back")
+        "*", decoded(F.col("tokens"), path).alias("back"), round_trip(F.col("text"), path).alias("both")
     )
     result = sorted(found.collect())
     assert [r.back for r in result] == [t or "" for t in texts] and {r.ids for r in result} == {"kept"}
+    assert all((r.both.ids, r.both.text) == (r.tokens, r.back) for r in result)
     assert len(result[0].tokens) == len(result[1].tokens) == 0 and result[3].tokens == result[8].tokens
     assert found.limit(0).count() == 0 and rows.limit(0).select(token_ids(F.col("text"), path)).collect() == []

@@ -64,10 +64,12 @@ def test_crowded_tiles_and_sorted_pairs_count_alike():
     keys = phrases.mixed(phrases.np.arange(1, 3000, dtype=phrases.np.uint64))
     first = keys[[min(int(made.expovariate(0.01)), 2998) for _ in range(400_000)]]
     second = keys[[min(int(made.expovariate(0.01)), 2998) for _ in range(400_000)]]
-    ranks, none = phrases.Ranks(keys.view("int64")), phrases.Ranks([])
-    direct = zip(*[x.tolist() for x in phrases.count_pairs(first, second, ranks, ranks)])
-    pairs = zip(*[x.tolist() for x in phrases.count_pairs(first, second, none, none)])
-    assert sorted(direct) == sorted(pairs)
+    ranks, none = phrases.Ranks(keys), phrases.Ranks(keys[:0])
+    ids = {int(k): (i, int(k | phrases.np.uint64(1 << 63)) - (1 << 64)) for i, k in enumerate(keys)}
+    expected = Counter(zip(first.tolist(), second.tolist()))
+    for known, which in ((ranks, 0), (none, 1)):
+        found = list(zip(*[x.tolist() for x in phrases.count_pairs(first, second, known, known)]))
+        assert sorted(found) == sorted((ids[a][which], ids[b][which], n) for (a, b), n in expected.items())
 
 
 def test_no_documents_have_no_phrases(spark):

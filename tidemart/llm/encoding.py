@@ -186,3 +186,19 @@ def decoded(ids: Column, tokenizer: str) -> Column:
             yield pd.Series([encoder.decode(ids or b"") for ids in rows], dtype=object)
 
     return decode(ids)
+
+
+def round_trip(text: Column, tokenizer: str) -> Column:
+    """The token ids of each text and what they decode to, as a struct of ``ids`` and ``text``.
+
+    Same as :func:`token_ids` and :func:`decoded`, with a single tokenizer in memory.
+    """
+
+    @F.pandas_udf("ids binary, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(tokenizer)
+        for texts in batches:
+            ids = [encoder.encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": ids, "text": [encoder.decode(i) for i in ids]}, dtype=object)
+
+    return both(text)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm.common import read_table
-from tidemart.llm.encoding import decoded, token_ids
+from tidemart.llm.encoding import round_trip
 from tidemart.llm.labelled import third
 from tidemart.llm.mixing import mix_sources
 from tidemart.llm.neardup import near_duplicates
@@ -106,12 +106,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the token ids of all documents, and of the texts that the ids decode to."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    encoded = read_table(spark, folder, "documents").select("doc_id", token_ids(F.col("text"), tokenizer).alias("ids"))
-    return encoded.select(
+    found = read_table(spark, folder, "documents").select("doc_id", round_trip(F.col("text"), tokenizer).alias("found"))
+    return found.select(
         "doc_id",
-        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+        F.floor(F.octet_length("found.ids") / 4).alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.text", 256).alias("decoded_sha256"),
     )
 
 

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from tidemart.llm.common import checkpointed
 from tidemart.llm.words import hash_text, mixed
 
 #: Ranks that have a place in the table of counts, and the side of its tiles.
-RANKED, TILE = 4096, 1024
+RANKED, TILE = 1 << 18, 1024
 #: Share of its cells that a tile must receive in pairs to be counted by direct addressing.
 CROWDED = 0.1
 #: Bits of the map of frequent phrases, as a power of two, and of the part built in one task.
@@ -74,13 +75,13 @@ def read_words(texts: Sequence[str | None], lang: str) -> Iterator[Words]:
             group, size = [], 0
 
 
-def count_words(words: Words) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct words, their keys and how often each occurs."""
-    keys, first, counts = np.unique(words.keys, return_index=True, return_counts=True)
+def count_words(words: Words) -> tuple[list[str], np.ndarray]:
+    """The distinct words and how often each occurs."""
+    _, first, counts = np.unique(words.keys, return_index=True, return_counts=True)
     ends = words.text.translate(_TO_ENDS) + b"\n"
     places = words.starts[first].tolist()
     # Lower-casing bytes changes A-Z alone.
-    return [words.text[s : ends.index(b"\n", s)].lower().decode("utf-8", "surrogatepass") for s in places], keys, counts
+    return [words.text[s : ends.index(b"\n", s)].lower().decode("utf-8", "surrogatepass") for s in places], counts
 
 
 def phrase_key(first: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -91,10 +92,9 @@ def phrase_key(first: np.ndarray, word: np.ndarray) -> np.ndarray:
 class Ranks:
     """The ranks of the most frequent items, by key."""
 
-    def __init__(self, keys: Sequence[int]):
-        by_rank = np.array(keys, dtype=np.int64).view(_U)
-        self.rank = np.argsort(by_rank)
-        self.keys, self.by_rank = by_rank[self.rank], by_rank
+    def __init__(self, keys: np.ndarray):
+        self.rank = np.argsort(keys)
+        self.keys = keys[self.rank]
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The rank of each key, -1 for those without one."""
@@ -104,8 +104,13 @@ class Ranks:
         return np.where(self.keys[at] == keys, self.rank[at], -1)
 
 
+def _ids(ranks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Short names of items, which take little room in a shuffle: the rank, or a negative number from the key."""
+    return np.where(ranks >= 0, ranks, (keys | _U(1 << 63)).view(np.int64))
+
+
 def count_pairs(first: np.ndarray, second: np.ndarray, firsts: Ranks, seconds: Ranks) -> tuple[np.ndarray, ...]:
-    """Distinct pairs of keys and how often each occurs: ``first``, ``second``, ``count``."""
+    """Distinct pairs and how often each occurs: the ids of ``first`` and ``second``, and the counts."""
     x, y = firsts.of(first), seconds.of(second)
     side = RANKED // TILE
     tile = np.where((x >= 0) & (y >= 0), x // TILE * side + y // TILE, side * side)
@@ -114,11 +119,10 @@ def count_pairs(first: np.ndarray, second: np.ndarray, firsts: Ranks, seconds: R
         inside = tile == t
         cells = np.bincount(x[inside] % TILE * TILE + y[inside] % TILE)
         used = np.flatnonzero(cells)
-        row, column = used // TILE + t // side * TILE, used % TILE + t % side * TILE
-        found.append((firsts.by_rank[row], seconds.by_rank[column], cells[used]))
+        found.append((used // TILE + t // side * TILE, used % TILE + t % side * TILE, cells[used]))
         rest &= ~inside
-    a, b = first[rest], second[rest]
-    _, at, counts = np.unique(phrase_key(a, b), return_index=True, return_counts=True)
+    a, b = _ids(x[rest], first[rest]), _ids(y[rest], second[rest])
+    _, at, counts = np.unique(phrase_key(first[rest], second[rest]), return_index=True, return_counts=True)
     found.append((a[at], b[at], counts))
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
@@ -142,8 +146,8 @@ def _frequent_bits(frequent: DataFrame) -> np.ndarray:
 
 
 def _top_ranks(frequent: DataFrame) -> Ranks:
-    top = frequent.orderBy(F.desc("n"), "key").limit(RANKED).select("key").collect()
-    return Ranks([r.key for r in top])
+    top = frequent.orderBy(F.desc("n"), "key").limit(RANKED).select("key").toArrow()
+    return Ranks(top["key"].to_numpy().view(_U))
 
 
 def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -157,16 +161,42 @@ def _by_language(batch: pd.DataFrame) -> Iterator[tuple[str, Words]]:
             yield lang, words
 
 
+def _with_keys(frequent: DataFrame, length: int) -> DataFrame:
+    """Add the ``key`` of phrases of ``length`` words."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, rows in batch.groupby("lang"):
+                found = np.concatenate([words.keys for words in read_words(rows["phrase"].tolist(), lang)])
+                key, *more = found.reshape(-1, length).T
+                for word in more:
+                    key = phrase_key(key, word)
+                yield rows.assign(key=key.view(np.int64))
+
+    return frequent.mapInPandas(add, "lang string, phrase string, n long, key long")
+
+
+def _with_ids(frequent: DataFrame, ranks: Broadcast, which: int) -> DataFrame:
+    """Add the ``id`` under which tasks report an item that has a key."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = batch["key"].to_numpy().view(_U)
+            yield batch[["lang", "phrase"]].assign(id=_ids(ranks.value[which].of(keys), keys))
+
+    return frequent.select("lang", "phrase", "key").mapInPandas(add, "lang string, phrase string, id long")
+
+
 def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, words in _by_language(batch):
-                phrase, keys, counts = count_words(words)
-                if len(keys):
-                    yield pd.DataFrame({"lang": lang, "phrase": phrase, "key": keys.view(np.int64), "n": counts})
+                if len(words.keys):
+                    phrase, counts = count_words(words)
+                    yield pd.DataFrame({"lang": lang, "phrase": phrase, "n": counts})
 
-    found = docs.mapInPandas(count, "lang string, phrase string, key long, n long")
-    return found.groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n"))
+    found = docs.mapInPandas(count, "lang string, phrase string, n long")
+    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _longer(docs: DataFrame, words: DataFrame, shorter: DataFrame, length: int, least: int) -> DataFrame:
@@ -181,8 +211,7 @@ def _longer(docs: DataFrame, words: DataFrame, shorter: DataFrame, length: int,
         def counted() -> pd.DataFrame:
             a, b, n = count_pairs(*[np.concatenate(x) for x in zip(*waiting)], firsts, seconds)
             waiting.clear()
-            keys = phrase_key(a, b)
-            return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64), "key": keys.view(np.int64), "n": n})
+            return pd.DataFrame({"a": a, "b": b, "n": n})
 
         for batch in batches:
             for _, words in _by_language(batch):
@@ -200,13 +229,15 @@ def _longer(docs: DataFrame, words: DataFrame, shorter: DataFrame, length: int,
         if waiting:
             yield counted()
 
-    pairs = docs.mapInPandas(count, "a long, b long, key long, n long").groupBy("a", "b", "key").agg(F.sum("n").alias("n"))
-    return (
+    pairs = docs.mapInPandas(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    last = _with_ids(words, known, 2).select(F.col("id").alias("b"), F.col("phrase").alias("last"))
+    found = (
         pairs.where(F.col("n") >= least)
-        .join(shorter.select(F.col("key").alias("a"), "lang", "phrase"), "a")
-        .join(words.select(F.col("key").alias("b"), F.col("phrase").alias("last")), "b")
-        .select("lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "key", "n")
+        .join(_with_ids(shorter, known, 1).withColumnRenamed("id", "a"), "a")
+        .join(last, "b")
+        .select("lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "n")
     )
+    return _with_keys(found, length)
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -221,7 +252,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     all_words = checkpointed(_word_counts(texts))
-    words = all_words.where(F.col("n") >= least)
+    words = checkpointed(_with_keys(all_words.where(F.col("n") >= least), 1))
     lengths = [words]
     for length in range(2, longest + 1):
         lengths.append(checkpointed(_longer(texts, words, lengths[-1], length, least)))
