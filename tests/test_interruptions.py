@@ -85,7 +85,7 @@ def test_a_later_run_finishes_an_abandoned_one(spark, table):
         if phase == "publishing":
             if table == "dim_sellers":
                 rows = spark.read.parquet(run.scratch(table, "delta")).where("seller_id = 's3'")
-                append_rows(spark, wh.mart_name(table), rows, model)
+                append_rows(spark, wh.mart_name(table), rows, model, 1)
             raise Stopped
 
     run = MartBuilder(wh, ts(2027, 1, 2), on_step=stop)

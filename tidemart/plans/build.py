@@ -18,6 +18,10 @@ skips committed tables, re-applies a prepared delta idempotently, and so
 ends with exactly the tables of one uninterrupted run: no delta is loaded
 twice and no table is left half written.
 
+A table is written under a lease, so a stream and a daily run take turns. An
+unfinished run found under the lease has no living owner: it is finished first,
+or closed if its scratch folder is gone. A committed run leaves no scratch data.
+
 Known consequences of the rules, kept on purpose: rows that arrive late
 (at or before the mark, or with a NULL time) never load; a stored row
 never changes under an insert-only rule; an empty stored table has no mark
@@ -29,8 +33,9 @@ from __future__ import annotations
 import copy
 import json
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -42,21 +47,26 @@ from tidemart.functions.columns import MICROS_PER_DAY
 from tidemart.operators.joins import not_in
 from tidemart.plans import models as M
 from tidemart.plans.models import HIGH_WATER, MODELS, NEW_KEYS, NEW_NAMES, Model
+from tidemart.sources.leases import Lease, folder_exists, lease, remove_folder
 from tidemart.sources.tables import (
-    create_table,
     append_rows,
     counted,
+    create_table,
     distinct_values,
     drop_partitions,
     overwrite_partitions,
+    replace_partitions,
     replace_table,
     table_columns,
     with_partition_column,
+    write_parallelism,
 )
 from tidemart.sources.warehouse import Warehouse
 
 BUILD_LOG = "_build_log"
 PREPARED, PUBLISHING, COMMITTED = "prepared", "publishing", "committed"
+#: A run of which nothing is left to finish.
+ABANDONED = "abandoned"
 
 LOG_SCHEMA = T.StructType(
     [
@@ -71,6 +81,9 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+#: In the log: a run that only rewrote files, with the order of the rows in them.
+REWRITTEN = "rewritten"
+
 # Segment that new log entries are appended to.
 LIVE_SEGMENT = "live"
 
@@ -126,7 +139,7 @@ class BuildLog:
         rows = log.where((F.col("table_name") == table) & (F.col("run_id") == run_id)).collect()
         if not rows:
             return None
-        rank = {PREPARED: 0, PUBLISHING: 1, COMMITTED: 2}
+        rank = {PREPARED: 0, PUBLISHING: 1, COMMITTED: 2, ABANDONED: 2}
         rows = sorted(rows, key=lambda r: (rank[r.phase], r.logged_at))
         detail: dict = {}
         for r in rows:
@@ -141,7 +154,7 @@ class BuildLog:
         if log is None:
             return None
         rows = (
-            log.where((F.col("table_name") == table) & (F.col("phase") == COMMITTED))
+            log.where((F.col("table_name") == table) & F.col("phase").isin(COMMITTED, ABANDONED))
             .orderBy(F.col("logged_at").desc())
             .limit(1)
             .collect()
@@ -149,14 +162,14 @@ class BuildLog:
         return rows[0].rows_total if rows else None
 
     def unfinished(self, table: str, run_id: str) -> list[str]:
-        """Other runs that prepared changes to the table but never committed them, oldest first."""
+        """Other runs that prepared changes to the table but never finished, oldest first."""
         log = self._table()
         if log is None:
             return []
         rows = (
             log.where((F.col("table_name") == table) & (F.col("run_id") != run_id))
             .groupBy("run_id")
-            .agg(F.min("logged_at").alias("began"), F.count_if(F.col("phase") == COMMITTED).alias("done"))
+            .agg(F.min("logged_at").alias("began"), F.count_if(F.col("phase").isin(COMMITTED, ABANDONED)).alias("done"))
             .where("done = 0")
             .orderBy("began")
             .collect()
@@ -191,9 +204,15 @@ class BuildLog:
                 LIVE_SEGMENT,
             )
         ]
-        with _LOG_LOCK:
+        with self._alone():
             self._append(self.wh.spark.createDataFrame(row, LOG_SCHEMA))
 
+    @contextmanager
+    def _alone(self) -> Iterator[None]:
+        """Keep other writers, here and elsewhere, from changing the log."""
+        with _LOG_LOCK, lease(self.wh.spark, self.wh.scratch("leases", BUILD_LOG)):
+            yield
+
     def _append(self, rows: DataFrame) -> None:
         if not self.wh.exists(self.name):
             create_table(self.wh.spark, self.name, LOG_SCHEMA, partition="segment")
@@ -201,15 +220,18 @@ class BuildLog:
 
     def forget(self, tables: list[str]) -> None:
         """Drop every entry of the given tables (after they were discarded)."""
-        log = self._table()
-        if log is not None:
-            self._replace(log.where(~F.col("table_name").isin(tables)))
+        with self._alone():
+            log = self._table()
+            if log is not None:
+                self._replace(log.where(~F.col("table_name").isin(tables)))
 
     def compact(self, max_files: int = 200) -> None:
         """Merge the log into one file once appends have left more than ``max_files``."""
         log = self._table()
         if log is not None and len(log.inputFiles()) > max_files:
-            self._replace(log)
+            with self._alone():
+                self.wh.spark.catalog.refreshTable(self.name)
+                self._replace(self._table())
 
     def _replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole log without a moment in which it is missing.
@@ -295,13 +317,6 @@ def read_model(wh: Warehouse, model: Model) -> DataFrame:
     return wh.mart(model.name).select(*model.columns)
 
 
-def _materialize_counted(df: DataFrame, path: str) -> int:
-    """Write ``df`` to a scratch folder (replacing it); rows written."""
-    out, obs = counted(df)
-    out.write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
-
-
 def high_water_mark(stored: DataFrame, column: str) -> int | None:
     """Largest stored value of ``column`` as days (dates) or microseconds (timestamps)
     since the epoch; None for an empty table or all NULLs."""
@@ -359,6 +374,10 @@ def after_mark(staged: DataFrame, column: str, mark: int | None, kind: T.DataTyp
     return staged.where(F.col(column) >= F.timestamp_micros(F.lit(first)))
 
 
+class SeveralMatches(ValueError):
+    """Several new rows would replace one stored row, so that the outcome is open."""
+
+
 def _check_single_match(delta: DataFrame, stored: DataFrame, key: list[str], table: str) -> None:
     """Fail when several new rows share a key that a stored row holds."""
     repeated = delta.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
@@ -366,7 +385,7 @@ def _check_single_match(delta: DataFrame, stored: DataFrame, key: list[str], tab
         return
     several = repeated.join(stored.select(*key).distinct(), key, "left_semi").limit(1).collect()
     if several:
-        raise ValueError(f"{table}: several new rows match one stored row: {several[0].asDict()}")
+        raise SeveralMatches(f"{table}: several new rows match one stored row: {several[0].asDict()}")
 
 
 class MartBuilder:
@@ -390,9 +409,13 @@ class MartBuilder:
         self.log = BuildLog(wh)
         self.on_step = on_step
         self.parallelism = max(1, parallelism)
+        #: Tables with the scratch folders written for them here, and the leases held.
+        self._made: set[tuple[str, str]] = set()
+        self._leases: dict[str, Lease] = {}
 
     def _record(self, table: str, phase: str, *args, **kwargs) -> None:
         """Log a phase, then tell the progress callback (which may stop the run)."""
+        self._leases[table].check()
         self.log.record(table, self.run_id, phase, *args, **kwargs)
         if self.on_step is not None:
             self.on_step(table, phase)
@@ -400,6 +423,20 @@ class MartBuilder:
     def scratch(self, table: str, what: str) -> str:
         return self.wh.scratch("runs", self.run_id, table, what)
 
+    def materialize(self, df: DataFrame, table: str, what: str) -> int:
+        """Write rows to this run's scratch folder (replacing what lies there); rows written."""
+        path = self.scratch(table, what)
+        out, obs = counted(df)
+        self._made.add((table, path))
+        out.write.mode("overwrite").parquet(path)
+        return int(obs.get["rows"])
+
+    def _clear_scratch(self, table: str) -> None:
+        """Remove what this builder itself wrote to scratch for a table."""
+        for made in [m for m in self._made if m[0] == table]:
+            remove_folder(self.spark, made[1])
+            self._made.discard(made)
+
     def run(self, models: tuple[Model, ...] = MODELS) -> DataFrame:
         """Build the models, independent ones as concurrent Spark jobs.
 
@@ -421,30 +458,68 @@ class MartBuilder:
         return self.spark.createDataFrame(report, BUILD_REPORT_SCHEMA)
 
     # --- one model -----------------------------------------------------
+    @contextmanager
+    def owning(self, table: str) -> Iterator[None]:
+        """Hold the table's lease; no other writer touches the table meanwhile."""
+        with lease(self.spark, self.wh.scratch("leases", table)) as self._leases[table]:
+            name = self.wh.mart_name(table)
+            if self.wh.exists(name):
+                # Another application may have written it.
+                self.spark.catalog.refreshTable(name)
+            yield
+
     def build(self, model: Model) -> tuple[str, int, int]:
-        entry = self.log.latest(model.name, self.run_id)
-        if entry is not None and entry.phase == COMMITTED:
-            return model.name, entry.rows_written, entry.rows_total
-        name = self.wh.mart_name(model.name)
-        first = self.full_refresh or not (
-            self.wh.exists(name) and self.log.ever_committed(model.name)
-        )
-        if first:
-            return self._first_build(model, name)
+        with self.owning(model.name):
+            entry = self.log.latest(model.name, self.run_id)
+            if entry is not None and entry.phase == COMMITTED:
+                return model.name, entry.rows_written, entry.rows_total
+            name = self.wh.mart_name(model.name)
+            if self.full_refresh or not (self.wh.exists(name) and self.log.ever_committed(model.name)):
+                return self._first_build(model, name)
+            self.finish_others(model, name)
+            return self._update(model, name, entry)
+
+    def finish_others(self, model: Model, name: str) -> None:
+        """Finish the runs that their writers left half-way, or close those whose scratch data is gone."""
         for run_id in self.log.unfinished(model.name, self.run_id):
-            # Its rows lie ready in scratch; part of them may be in the table.
             abandoned = copy.copy(self)
             abandoned.run_id = run_id
-            abandoned._update(model, name, self.log.latest(model.name, run_id))
-        return self._update(model, name, entry)
+            entry = self.log.latest(model.name, run_id)
+            folder = "rewrite" if model.rule == HIGH_WATER or REWRITTEN in entry.detail else "delta"
+            if entry.rows_written and not folder_exists(self.spark, f"{abandoned.scratch(model.name, folder)}/_SUCCESS"):
+                # What it had published stays; the rest is new to this run again.
+                self.log.record(model.name, run_id, ABANDONED, 0, self.spark.table(name).count())
+            else:
+                abandoned._update(model, name, entry)
 
     def _update(self, model: Model, name: str, entry: _LogEntry | None) -> tuple[str, int, int]:
+        if entry is not None and REWRITTEN in entry.detail:
+            return self.publish_rewritten(model, name, entry)
         if model.rule == HIGH_WATER:
             return self._upsert(model, name, entry)
         return self._insert_new(model, name, entry)
 
+    def rewrite_files(self, model: Model, rows: DataFrame, order: Sequence[str]) -> tuple[str, int, int]:
+        """Replace the partitions in ``rows`` by the same rows, one file per value of ``_file``."""
+        name = self.wh.mart_name(model.name)
+        total = self._stored_rows(model, name)
+        written = self.materialize(rows, model.name, "rewrite")
+        detail = {REWRITTEN: list(order), "stored_before": total}
+        self._record(model.name, PREPARED, written, detail=detail)
+        return self.publish_rewritten(model, name, _LogEntry(PREPARED, written, None, detail))
+
+    def publish_rewritten(self, model: Model, name: str, entry: _LogEntry) -> tuple[str, int, int]:
+        part = model.layout.partition
+        self._record(model.name, PUBLISHING, entry.rows_written)
+        rows = self.spark.read.parquet(self.scratch(model.name, "rewrite"))
+        tasks = write_parallelism(self.spark, entry.rows_written)
+        arranged = rows.repartition(tasks, part, "_file").sortWithinPartitions(part, *entry.detail[REWRITTEN])
+        replace_partitions(self.spark, name, arranged)
+        return self._commit(model, name, 0, entry.detail["stored_before"])
+
     def _commit(self, model: Model, name: str, written: int, total: int) -> tuple[str, int, int]:
         self._record(model.name, COMMITTED, written, total)
+        self._clear_scratch(model.name)
         return model.name, written, total
 
     def _first_build(self, model: Model, name: str) -> tuple[str, int, int]:
@@ -462,7 +537,7 @@ class MartBuilder:
         path = self.scratch(model.name, "delta")
         if entry is None:
             delta = new_rows(model, self.wh, self.run_ts)
-            written = _materialize_counted(delta.select(*model.columns), path)
+            written = self.materialize(delta.select(*model.columns), model.name, "delta")
             before = self._stored_rows(model, name)
             self._record(model.name, PREPARED, written, detail={"stored_before": before})
             entry = _LogEntry(PREPARED, written, None, {"stored_before": before})
@@ -485,7 +560,7 @@ class MartBuilder:
         key = list(model.key)
         path = self.scratch(model.name, "rewrite")
         if entry is None:
-            entry = self._prepare_upsert(model, name, path)
+            entry = self._prepare_upsert(model, name)
         total = entry.detail["stored_before"] + entry.rows_written - entry.detail["replaced"]
         if entry.rows_written:
             self._record(model.name, PUBLISHING, entry.rows_written)
@@ -494,7 +569,7 @@ class MartBuilder:
             drop_partitions(self.spark, name, part, entry.detail.get("emptied", []))
         return self._commit(model, name, entry.rows_written, total)
 
-    def _prepare_upsert(self, model: Model, name: str, path: str) -> _LogEntry:
+    def _prepare_upsert(self, model: Model, name: str) -> _LogEntry:
         """Write the new content of every partition the delta touches to scratch.
 
         Touched partitions are those of the new rows and those of the stored
@@ -507,9 +582,8 @@ class MartBuilder:
         stored = self.spark.table(name)
         mark = stored_mark(self.spark, name, model)
         delta = with_partition_column(new_rows(model, self.wh, self.run_ts, mark), model.layout)
-        delta_path = self.scratch(model.name, "delta")
-        written = _materialize_counted(delta.select(*table_columns(model)), delta_path)
-        delta = self.spark.read.parquet(delta_path)
+        written = self.materialize(delta.select(*table_columns(model)), model.name, "delta")
+        delta = self.spark.read.parquet(self.scratch(model.name, "delta"))
         detail: dict = {"mark": mark, "stored_before": self._stored_rows(model, name)}
         if written == 0:
             detail.update(replaced=0, emptied=[])
@@ -517,11 +591,10 @@ class MartBuilder:
             return _LogEntry(PREPARED, 0, None, detail)
         _check_single_match(delta, stored, key, model.name)
         delta_keys = delta.select(*key).distinct()
-        replaced_path = self.scratch(model.name, "replaced")
-        replaced_n = _materialize_counted(
-            stored.join(delta_keys, key, "left_semi").select(*key, part), replaced_path
+        replaced_n = self.materialize(
+            stored.join(delta_keys, key, "left_semi").select(*key, part), model.name, "replaced"
         )
-        replaced = self.spark.read.parquet(replaced_path)
+        replaced = self.spark.read.parquet(self.scratch(model.name, "replaced"))
         # A stored key that repeats is replaced row by row, by copies of its new row.
         matched = replaced.select(*key)
         written += replaced_n - matched.distinct().count()
@@ -531,8 +604,9 @@ class MartBuilder:
         if None in touched:
             in_touched = in_touched | F.col(part).isNull()
         kept = stored.where(in_touched).join(delta_keys, key, "left_anti")
-        _materialize_counted(kept.select(*table_columns(model)).unionByName(delta), path)
-        emptied = touched - set(distinct_values(self.spark.read.parquet(path), part))
+        self.materialize(kept.select(*table_columns(model)).unionByName(delta), model.name, "rewrite")
+        content = self.spark.read.parquet(self.scratch(model.name, "rewrite"))
+        emptied = touched - set(distinct_values(content, part))
         detail.update(
             replaced=replaced_n,
             emptied=sorted((None if v is None else str(v)) for v in emptied if v is not None)

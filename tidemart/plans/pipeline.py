@@ -12,9 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.plans.build import MartBuilder, read_model
+from tidemart.plans.build import COMMITTED, BuildLog, MartBuilder, SeveralMatches, read_model, run_id_of
 from tidemart.plans.models import MODELS, MODELS_BY_NAME
 from tidemart.plans.quality import MART_SUITE, STAGING_SUITE, raise_on_failures, run_suite
+from tidemart.schemas import STAGING_TABLES
 from tidemart.sources.ingest import Reader, ingest_all
 from tidemart.sources.warehouse import Warehouse
 
@@ -67,6 +68,40 @@ def refresh(
     return run_checks(wh, fail_on_violations=fail_on_violations)
 
 
+def refresh_changes(wh: Warehouse, read: Reader, run_ts: datetime) -> DataFrame:
+    """Refresh, and report per mart table what that changed.
+
+    ``rows_before`` and ``rows_after`` are row counts and ``rows_replaced`` the
+    stored rows that new ones took the place of. If several new rows match one
+    stored order, the order fact stays as it was and ``updated`` is false for
+    it; the other tables are updated all the same, and the checks wait for the
+    next complete run.
+    """
+    wh.create()
+    before = {m.name: read_model(wh, m).count() if wh.exists(wh.mart_name(m.name)) else 0 for m in MODELS}
+    try:
+        refresh(wh, read, run_ts)
+    except SeveralMatches:
+        pass
+    log, run_id = BuildLog(wh), run_id_of(run_ts)
+    rows = []
+    for m in MODELS:
+        entry = log.latest(m.name, run_id)
+        updated = entry is not None and entry.phase == COMMITTED
+        replaced = entry.detail.get("replaced", 0) if updated else 0
+        rows.append((m.name, before[m.name], read_model(wh, m).count(), replaced, updated))
+    return wh.spark.createDataFrame(
+        rows, "table_name string, rows_before long, rows_after long, rows_replaced long, updated boolean"
+    )
+
+
+def table_row_counts(wh: Warehouse) -> DataFrame:
+    """Row count of each staging and each mart table."""
+    tables = {t.name: wh.staging(t.name) for t in STAGING_TABLES} | {m.name: read_model(wh, m) for m in MODELS}
+    rows = [(name, table.count()) for name, table in tables.items()]
+    return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
 def mart_row_counts(wh: Warehouse) -> DataFrame:
     """Row count of each mart table, in build order."""
     rows = [(m.name, read_model(wh, m).count()) for m in MODELS]

@@ -6,15 +6,19 @@ in parallel ranges (:mod:`tidemart.sources.jdbc`). Each table is read whole,
 its column names lower-cased, decimal coordinates cast to double, and
 conformed to its fixed staging schema; then the staging table is replaced.
 
-Rows are checked on their way into scratch: a NULL in a required column, a zip
-prefix that is not a number or a source that breaks off fails that table and
-leaves its previous staging content in place. Tables are copied independently; when one fails
-the others are still copied and the job reports the failure at the end.
+Each staging table has two folders and reads one of them. A copy is written once,
+to the other folder, and the catalog entry is switched to it when all rows have
+arrived: a NULL in a required column, a zip prefix that is not a number, a source
+that breaks off or a killed job leave the previous copy in place. A query over the
+previous copy can go on until the copy after this one begins.
+
+A source that can tell its version (files by their names, sizes and times) is not
+copied again while that stays the same. Tables are copied independently; when one
+fails the others are still copied and the job reports the failure at the end.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -26,6 +30,7 @@ from pyspark.sql import types as T
 
 from tidemart.functions.columns import parse_zip
 from tidemart.schemas import STAGING_BY_SOURCE, STAGING_TABLES, ZIP_COLUMNS, StagingTable
+from tidemart.sources.leases import lease
 from tidemart.sources.tables import counted
 from tidemart.sources.warehouse import Warehouse
 
@@ -46,7 +51,18 @@ class FileSource:
     suffix: str = "parquet"
 
     def __call__(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.format(self.fmt).load(f"{self.root.rstrip('/')}/{table}.{self.suffix}")
+        return spark.read.format(self.fmt).load(self._path(table))
+
+    def _path(self, table: str) -> str:
+        return f"{self.root.rstrip('/')}/{table}.{self.suffix}"
+
+    def version(self, spark: SparkSession, table: str) -> str:
+        """A digest of the names, sizes and modification times of a table's files."""
+        # The content column is not selected, so no file is opened.
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._path(table))
+        each = F.concat_ws("|", "path", "length", F.unix_micros("modificationTime"))
+        listing = files.select(F.sha2(each, 256).alias("file")).agg(F.sort_array(F.collect_list("file")).alias("files"))
+        return listing.select(F.sha2(F.concat_ws(",", F.lit(self.fmt), "files"), 256)).first()[0]
 
 
 class IngestError(RuntimeError):
@@ -131,27 +147,50 @@ def staging_schema_report(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(rows, SCHEMA_REPORT_SCHEMA)
 
 
+#: Table properties that say what a staging table holds.
+VERSION, ROWS = "tidemart.copied.version", "tidemart.copied.rows"
+
+
+def _set_copied(wh: Warehouse, name: str, version: str, rows: int) -> None:
+    wh.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{VERSION}'='{version}', '{ROWS}'='{rows}')")
+
+
+def point_to(wh: Warehouse, name: str, folder: str) -> None:
+    """Let a staging table read ``folder`` from now on; whatever was copied before no longer counts."""
+    _set_copied(wh, name, "", 0)
+    wh.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    wh.spark.catalog.refreshTable(name)
+
+
 def ingest_table(wh: Warehouse, read: Reader, source: str) -> int:
-    """Copy one source table into its staging table; return the rows copied.
+    """Copy one source table into its staging table; return its rows.
 
-    The source is read once, into scratch. Only when all of its rows have
-    arrived and passed do they replace the previous copy.
+    Nothing is copied if the source has a version and the table holds it.
     """
     table = STAGING_BY_SOURCE[source]
-    raw = decimals_to_double(
-        lower_case_names(read(wh.spark, source)), ("geolocation_lat", "geolocation_lng")
-    )
-    typed, seen = counted(conform(raw, table))
-    arrived = wh.scratch("ingest", f"{table.name}-{uuid.uuid4().hex}")
-    try:
-        typed.write.parquet(arrived)
-    except PySparkException as exc:
-        raise IngestError(f"{table.source}: copy failed, the previous one stays: {exc}") from exc
     name = wh.staging_name(table.name)
     if not wh.exists(name):
         create_staging(wh, [table])
-    wh.spark.read.schema(wh.spark.table(name).schema).parquet(arrived).write.insertInto(name, overwrite=True)
-    return int(seen.get["rows"])
+    with lease(wh.spark, wh.scratch("leases", f"{wh.staging_db}.{table.name}")) as held:
+        properties = {r.key: r.value for r in wh.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        version = read.version(wh.spark, source) if hasattr(read, "version") else ""
+        if version and version == properties.get(VERSION):
+            return int(properties[ROWS])
+        raw = decimals_to_double(
+            lower_case_names(read(wh.spark, source)), ("geolocation_lat", "geolocation_lng")
+        )
+        typed, seen = counted(conform(raw, table))
+        folders = [f"{wh.staging_folder(table.name)}-{side}" for side in ("a", "b")]
+        idle = folders[wh.location_of(name).endswith(folders[0].rsplit("/", 1)[-1])]
+        try:
+            typed.write.mode("overwrite").parquet(idle)
+        except PySparkException as exc:
+            raise IngestError(f"{table.source}: copy failed, the previous one stays: {exc}") from exc
+        held.check()
+        point_to(wh, name, idle)
+        rows = int(seen.get["rows"])
+        _set_copied(wh, name, version, rows)
+        return rows
 
 
 def ingest_all(

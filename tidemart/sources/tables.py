@@ -178,11 +178,15 @@ _OVERWRITE_LOCK = threading.Lock()
 
 def overwrite_partitions(spark: SparkSession, name: str, df: DataFrame, model: Model) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay."""
-    arranged = arrange(df, model, df.count()).select(*_stored_order(spark, name))
+    replace_partitions(spark, name, arrange(df, model, df.count()))
+
+
+def replace_partitions(spark: SparkSession, name: str, arranged: DataFrame) -> None:
+    """Replace the partitions present in ``arranged``, with its rows as they are distributed and sorted."""
     with _OVERWRITE_LOCK, session_conf(
         spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}
     ):
-        arranged.write.insertInto(name, overwrite=True)
+        arranged.select(*_stored_order(spark, name)).write.insertInto(name, overwrite=True)
 
 
 def _literal(value: object) -> str:

@@ -111,8 +111,19 @@ class Warehouse:
         return self.spark.catalog.tableExists(qualified)
 
     def staging(self, table: str) -> DataFrame:
+        """A staging table as it is now: a stream may have added files since it was last read."""
+        self.spark.catalog.refreshTable(self.staging_name(table))
         return self.spark.table(self.staging_name(table))
 
+    def staging_folder(self, table: str) -> str:
+        """Where the folders of a staging table begin."""
+        return f"{self.spark.catalog.getDatabase(self.staging_db).locationUri.rstrip('/')}/{_check_ident(table)}"
+
+    def location_of(self, qualified: str) -> str:
+        """The folder a table reads, from the catalog."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'")
+        return described.first()["data_type"].rstrip("/")
+
     def mart(self, table: str) -> DataFrame:
         return self.spark.table(self.mart_name(table))
 

@@ -1,10 +1,10 @@
 """Continuous versions of the staging copy and of two models.
 
-* :func:`ingest_orders_stream` appends order files to staging as they
-  arrive, conformed exactly as the daily copy conforms them. It writes
-  through Spark's file sink, whose commit log in the checkpoint makes every
-  file land exactly once across stops and restarts; readers see only
-  committed files when they read the staged folder.
+* :func:`ingest_stream` fills a staging table as files of its source arrive,
+  conformed exactly as the daily copy conforms them. It writes through Spark's
+  file sink, whose commit log makes every file land exactly once across stops
+  and restarts. The staging table reads the stream's folder, so models and
+  queries find the committed rows under the table's name.
 * :func:`orders_fact_stream` and :func:`dim_customers_stream` apply the
   daily model rules to each micro-batch (high-water mark and upsert for
   orders, new keys only for customers). Each micro-batch is one resumable
@@ -22,12 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.plans import models as M
 from tidemart.plans.build import MartBuilder
-from tidemart.schemas import CUSTOMERS, ORDERS, StagingTable
+from tidemart.schemas import CUSTOMERS, ORDERS, STAGING_BY_SOURCE, StagingTable
 from tidemart.sources.ingest import (
     conform,
     create_staging,
     decimals_to_double,
     lower_case_names,
+    point_to,
 )
 from tidemart.sources.warehouse import Warehouse
 
@@ -48,14 +49,29 @@ def conformed_stream(stream: DataFrame, table: StagingTable) -> DataFrame:
     return conform(raw, table)
 
 
-def ingest_orders_stream(
-    orders: DataFrame, staged_folder: str, checkpoint: str, *, available_now: bool = True
+def _stream_id(checkpoint: str) -> str:
+    """A short name for the stream that keeps its progress in ``checkpoint``."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+
+
+def ingest_stream(
+    wh: Warehouse, stream: DataFrame, source: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
-    """Append arriving orders, conformed to the staging schema, to ``staged_folder``."""
+    """Fill the staging table of ``source`` with arriving rows; start again with the same ``checkpoint`` to go on.
+
+    The table holds the stream's rows from its start on, in place of an earlier
+    copy; a daily copy of the same source takes the table over again.
+    """
+    table = STAGING_BY_SOURCE[source]
+    wh.create()
+    create_staging(wh, [table])
+    name, folder = wh.staging_name(table.name), f"{wh.staging_folder(table.name)}-stream-{_stream_id(checkpoint)}"
+    if wh.location_of(name) != folder:
+        point_to(wh, name, folder)
     writer = (
-        conformed_stream(orders, ORDERS)
+        conformed_stream(stream, table)
         .writeStream.format("parquet")
-        .option("path", staged_folder)
+        .option("path", folder)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
@@ -79,7 +95,7 @@ def apply_batches(
 ) -> StreamingQuery:
     """Run ``models`` over each micro-batch of ``stream`` as if it were a day's staging copy."""
     # Batches are numbered from 0 in every checkpoint, so its folder is part of a run's name.
-    stream_id = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+    stream_id = _stream_id(checkpoint)
     batch_wh = _stream_warehouse(wh, stream_id).create()
     create_staging(batch_wh, [table])
     staged = batch_wh.staging_name(table.name)
