@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tidemart.llm.archives import parse_arc, read_arc, read_warc, to_warc, write_warc
-from tidemart.llm.mixing import UNITS, branchings, mix_sources, shares_of_period, slot_of, turns_before
+from tidemart.llm.mixing import UNITS, earliest_deadline_first, mix_sources, plan_schedule, shares_of_period, turns_before
 from tidemart.llm.packing import WordTokenizer, nonnegative_least_squares, pack_documents, plan_patterns
 from tidemart.llm.sharding import best_fit_decreasing, even_shards, shard_documents
 from tidemart.llm.vectors import top_inner_products
@@ -27,25 +27,47 @@ def docs(spark):
     return spark.createDataFrame(rows + odd + odd[:1], DOCS)
 
 
-def test_every_stretch_of_the_schedule_is_within_a_block_of_its_shares():
-    slots = shares_of_period({"a": 0.61, "b": 0.2, "c": 0.15, "d": 0.04, None: 0.0001}, 500)
-    assert sum(slots.values()) == 500 and min(slots.values()) == 1
-    steps = branchings(slots)
-    placed = {s: [slot_of(turn, steps[s]) for turn in range(n)] for s, n in slots.items()}
-    assert sorted(sum(placed.values(), [])) == list(range(500))
-    for source, share in slots.items():
-        done = np.isin(np.arange(500), placed[source]).cumsum()
-        assert np.abs(done - share / 500 * np.arange(1, 501)).max() < 1
+def plain_schedule(turns: dict) -> list:
+    """Slot by slot, the released block with the earliest deadline."""
+    length, done, order = sum(turns.values()), dict.fromkeys(turns, 0), []
+    for slot in range(length):
+        released = [s for s, k in done.items() if k < turns[s] and k * length // turns[s] <= slot]
+        order.append(min(released, key=lambda s: -(-(done[s] + 1) * length // turns[s])))
+        done[order[-1]] += 1
+    return order
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_every_block_lies_between_its_release_and_its_deadline(seed):
+    random = np.random.default_rng(seed)
+    turns = {f"s{i}": int(n) for i, n in enumerate(random.pareto(0.7, 9) * 20)}
+    order, length = earliest_deadline_first(turns), sum(turns.values())
+    assert order == plain_schedule(turns)
+    done = dict.fromkeys(turns, 0)
+    for slot, s in enumerate(order):
+        assert done[s] * length // turns[s] <= slot < -(-(done[s] + 1) * length // turns[s])
+        done[s] += 1
+    assert done == turns
 
 
 def test_shares_hold_however_long_the_mix():
-    weights = {"a": 0.61234567, "b": 0.2, "c": 0.18764433, "d": 0.00001}
-    steps = branchings(shares_of_period(weights, UNITS))
-    for slots in (10**5, 10**7 + 1, 10**10 + 7):
-        counts = {s: turns_before(slots, steps[s]) for s in weights}
-        assert sum(counts.values()) == slots
-        assert all(abs(n - weights[s] * slots) < 2 for s, n in counts.items())
-        assert all(slot_of(n - 1, steps[s]) < slots <= slot_of(n, steps[s]) for s, n in counts.items() if n)
+    weights = {"a": 0.61234567, "b": 0.2, "c": 0.18754433, "d": 0.0001, None: 0.00001}
+    units = shares_of_period(weights, UNITS)
+    schedule = plan_schedule(units, {"a": 10**9, "b": 5, "c": 1, "d": 1, None: 10})
+    assert schedule.length * weights[None] >= 1 and schedule.turns["a"] == 10**9
+    for number in (0, 1, schedule.stretches // 2):
+        done = turns_before(number * schedule.length, units)
+        for s, turn, slot in schedule.stretch(number):
+            assert turn == done[s]
+            done[s] += 1
+            assert abs(done[s] - weights[s] * (slot + 1)) < 2
+        assert done == turns_before((number + 1) * schedule.length, units) and sum(done.values()) == slot + 1
+
+
+def test_a_short_mix_ends_when_all_sources_are_used():
+    schedule = plan_schedule({"a": 70, "b": 30}, {"a": 7, "b": 2})
+    assert schedule.stretches == 1 and schedule.turns["a"] == 7 and schedule.end <= 11
+    assert plan_schedule({}, {}).end == 0
 
 
 def test_small_sources_get_their_share_of_the_bytes(spark):
@@ -71,11 +93,12 @@ def test_mix_holds_a_source_without_any_size(spark):
     sizes = spark.createDataFrame([(1, "a", 50), (2, "a", 70), (3, None, None)], "doc_id long, source string, bytes long")
     rows = mix_sources(sizes, flatten=0.7, repeat=True).where("pass = 0").collect()
     assert {r.doc_id: r.bytes for r in rows} == {1: 50, 2: 70, 3: 0}
+    assert mix_sources(sizes.limit(0)).collect() == []
 
 
 def test_words_are_tokenized_like_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ["İstanbul ΟΔΟΣ été ﬁne <|endoftext|> it's I'LL 12ab _x ½ ẞ a\x1cb ǅ 漢字, …. a..b", "", "Á éa.\n\n B!"]
+    texts = ["İKİ, üç ŉ. \u0958, \u0344! e\u0301;", "İstanbul ΟΔΟΣ été ﬁne <|endoftext|> it's I'LL 12ab _x ½ ẞ a\x1cb ǅ 漢字, …. a..b", "", "Á éa.\n\n B!"]
     plain, words = Tokenizer.from_file(path), WordTokenizer(path)
     for t in texts:
         assert np.frombuffer(words.encode(t), "<u4").tolist() == plain.encode(t, add_special_tokens=False).ids
@@ -109,7 +132,7 @@ def test_sequences_follow_the_mix(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STRETCH_SLOTS", 1)
     rows = [(i, "word " * (i * 37 % 900 + 2000 * (i % 5 > 0)), "small" if i % 5 == 0 else "large") for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    mixed = corpus_pipeline.interleave_sources(spark, table, "").localCheckpoint()
+    mixed = corpus_pipeline.interleave_sources(spark, table, "").checkpoint()
     share = mixed.groupBy("source").agg(F.sum(F.octet_length("text"))).toPandas().set_index("source").iloc[:, 0]
     sizes = table.groupBy("source").agg(F.sum(F.octet_length("text"))).toPandas().set_index("source").iloc[:, 0]
     assert share.small / share.large > 1.3 * sizes.small / sizes.large
@@ -162,6 +185,10 @@ def test_archives_survive_conversion(spark, tmp_path):
         assert (found[url].payload_bytes, found[url].payload_digest) == (208, original.payload_digest)
     assert found["ftp://b/2"].record_type == "resource" and original.date == "1999-01-01T00:00:00Z"
     assert list(parse_arc(b"")) == []
+    # Descriptions that name no fields.
+    for about in (b"1 0 test", b"1 0 test\n", b""):
+        damaged = b"filedesc://a.arc 0.0.0.0 19990101000000 text/plain %d\n" % len(about) + about
+        assert list(parse_arc(damaged)) == [(0, {}, damaged)]
 
 
 def test_search_matches_a_full_comparison(spark):

@@ -42,8 +42,8 @@ def parse_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Offset, header fields and block of each record after the archive's own description.
 
     The field names come from the description, so both versions of the format
-    are read alike. If a header line is damaged, the rest of the archive is
-    given as one record without fields.
+    are read alike. If a header line or the description is damaged, the rest of
+    the archive is given as one record without fields.
     """
     at, names = 0, ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
     while at < len(content):
@@ -61,7 +61,11 @@ def parse_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         end = stop + 1 + int(values[-1])
         block = content[stop + 1 : end]
         if described:
-            names = block.decode("utf-8", "replace").split("\n")[1].split()
+            about = block.decode("utf-8", "replace").split("\n")
+            if len(about) < 2 or not about[1].split():
+                yield at, {}, content[at:]
+                return
+            names = about[1].split()
         else:
             yield at, dict(zip(names, values)), block
         at = end

@@ -1,29 +1,34 @@
 """Interleave the sources of a corpus so that every prefix has the target mix.
 
-Each source is cut into blocks of equal size, and a binary tree of the sources
-says whose block comes next. The root deals the slots to its two branches in
-proportion to their shares, rounding to the nearest whole slot, each branch
-deals what it gets to its own branches, and so on down to the sources. The tree
-is built like a Huffman code, from the smallest shares up. An error of half a
-slot at one branching shrinks with the share passed on at the next, so after any
-number of slots a source is less than two blocks away from its share. Blocks are half as large as the deviation allowed.
-
-Nothing is carried from slot to slot: a document finds its slot from the number
-of its block by one division per level of the tree, however large the corpus is.
+Each source is cut into blocks of equal size, and every slot of the mix takes one
+block (Pfair scheduling). A source with share ``w`` may place its block number
+``k`` from slot ``k / w`` on and must do so before slot ``(k + 1) / w``. Of the
+blocks that may be placed, the one with the earliest deadline comes next; then all
+keep their deadlines, and a source is never a whole block away from its share.
+
+A long mix is scheduled in stretches, all at the same time. How many blocks of each
+source lie before a stretch follows from the shares alone: the whole part of what is
+due, and one more for those with the largest remainders. Inside a stretch the
+windows come from the blocks that the source has there. Both together put a source
+less than two blocks off, so blocks are half as large as the deviation allowed.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.common import with_running_totals
+from tidemart.llm.common import small, with_running_totals
 
 #: Units in which shares are counted; finer than a block in any corpus.
 UNITS = 1 << 40
+#: Slots of a stretch, unless a source is too small to have a block in each.
+STRETCH = 4096
 
 
 def shares_of_period(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
@@ -40,38 +45,81 @@ def shares_of_period(weights: Mapping[str | None, float], period: int) -> dict[s
     return slots
 
 
-def branchings(units: Mapping[str | None, int]) -> dict[str | None, list[tuple[int, int, int]]]:
-    """The way of each source from its leaf to the root of the tree.
-
-    Each step has the units of the branch, those of both branches together, and
-    where rounding starts. Both branches round alike, so they never share a slot.
-    """
-    steps: dict[str | None, list[tuple[int, int, int]]] = {s: [] for s in units}
-    trees = [(n, i, [s]) for i, (s, n) in enumerate(sorted(units.items(), key=lambda x: str(x[0])))]
-    heapq.heapify(trees)
-    while len(trees) > 1:
-        (a, _, left), (b, i, right) = heapq.heappop(trees), heapq.heappop(trees)
-        half = (a + b) // 2
-        for s in left:
-            steps[s].append((a, a + b, half))
-        for s in right:
-            steps[s].append((b, a + b, a + b - 1 - half))
-        heapq.heappush(trees, (a + b, i, left + right))
-    return steps
-
-
-def slot_of(turn: int, steps: list[tuple[int, int, int]]) -> int:
-    """The slot of a source's block number ``turn``, both from 0."""
-    for mine, both, start in steps:
-        turn = ((turn + 1) * both - start - 1) // mine
-    return turn
-
-
-def turns_before(slot: int, steps: list[tuple[int, int, int]]) -> int:
-    """How many blocks of a source have their slot before ``slot``."""
-    for mine, both, start in reversed(steps):
-        slot = (slot * mine + start) // both
-    return slot
+def turns_before(slot: int, units: Mapping[str | None, int]) -> dict[str | None, int]:
+    """How many blocks of each source lie before ``slot``, where a stretch begins."""
+    total = sum(units.values())
+    turns = {s: n * slot // total for s, n in units.items()}
+    for s in sorted(units, key=lambda s: (-(units[s] * slot % total), str(s)))[: slot - sum(turns.values())]:
+        turns[s] += 1
+    return turns
+
+
+def earliest_deadline_first(turns: Mapping[str | None, int]) -> list[str | None]:
+    """The source of each slot of a stretch in which the sources have the given numbers of blocks."""
+    length, order = sum(turns.values()), []
+    # Blocks by release time, then by deadline once they are released.
+    waiting, ready = [(0, i, s, 0) for i, s in enumerate(turns) if turns[s]], []
+    for slot in range(length):
+        while waiting and waiting[0][0] <= slot:
+            _, i, s, k = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(k + 1) * length // turns[s]), i, s, k))
+        _, i, s, k = heapq.heappop(ready)
+        order.append(s)
+        if k + 1 < turns[s]:
+            heapq.heappush(waiting, ((k + 1) * length // turns[s], i, s, k + 1))
+    return order
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Stretches of ``length`` slots up to slot ``end``, when all sources have had their blocks."""
+
+    units: Mapping[str | None, int]
+    length: int
+    stretches: int
+    end: int
+    #: Blocks per source before ``end``.
+    turns: Mapping[str | None, int]
+
+    def stretch(self, number: int) -> Iterator[tuple[str | None, int, int]]:
+        """Source, number of the block and slot, for the slots of a stretch."""
+        begin = number * self.length
+        done, after = turns_before(begin, self.units), turns_before(begin + self.length, self.units)
+        for slot, s in enumerate(earliest_deadline_first({s: after[s] - n for s, n in done.items()}), begin):
+            yield s, done[s], slot
+            done[s] += 1
+
+
+def plan_schedule(units: Mapping[str | None, int], blocks: Mapping[str | None, int]) -> Schedule:
+    """The shortest schedule in which each source gets at least its ``blocks``."""
+    if not blocks:
+        return Schedule(units, 1, 0, 0, {})
+    total = sum(units.values())
+
+    def too_short(slots: int) -> bool:
+        turns = turns_before(slots, units)
+        return any(turns[s] < n for s, n in blocks.items())
+
+    # No source gets its last block before this slot.
+    least = max(1, *((n - 1) * total // units[s] for s, n in blocks.items()))
+    # Every source has a block in each stretch, so that its blocks only ever add up.
+    length = max(STRETCH, -(-total // min(units.values())))
+    if least <= length:
+        length = least
+        while too_short(length):
+            length += max(1, length // 64)
+    stretches = max(1, least // length)
+    while too_short(stretches * length):
+        stretches += 1
+    schedule, turns = Schedule(units, length, stretches, 0, {}), turns_before((stretches - 1) * length, units)
+    missing, end = {s for s, n in blocks.items() if turns[s] < n}, (stretches - 1) * length
+    for s, turn, slot in schedule.stretch(stretches - 1):
+        if not missing:
+            break
+        turns[s], end = turn + 1, slot + 1
+        if turn + 1 >= blocks[s]:
+            missing.discard(s)
+    return replace(schedule, end=end, turns=turns)
 
 
 def mix_sources(
@@ -120,38 +168,39 @@ def mix_sources(
         raise ValueError("target weights must be positive")
 
     half = max(1, block_bytes // 2)
-    steps = branchings(shares_of_period(targets, UNITS)) if targets else {}
     blocks = {r["_source"]: -(-r.bytes // half) for r in measured}
-    end = max((slot_of(b - 1, steps[s]) + 1 for s, b in blocks.items()), default=0)
+    schedule = plan_schedule(shares_of_period(targets, UNITS) if targets else {}, blocks)
     plan = []
-    for r in measured:
-        s = r["_source"]
+    for i, r in enumerate(measured):
         again = repeat and r.bytes > r.rows
-        plan.append((s, r.bytes, turns_before(end, steps[s]) * half if again else r.bytes, steps[s]))
-    plan_df = docs.sparkSession.createDataFrame(
-        plan, "_name string, _once long, _wanted long, _steps array<struct<mine: long, both: long, start: long>>"
-    )
+        plan.append((r["_source"], i, r.bytes, schedule.turns[r["_source"]] * half if again else r.bytes))
+    plan_df = docs.sparkSession.createDataFrame(plan, "_name string, _nth int, _once long, _wanted long")
+    number = {name: i for name, i, *_ in plan}
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for stretch in batch["id"]:
+                slots = [(number[s], turn, slot) for s, turn, slot in schedule.stretch(stretch) if slot < schedule.end]
+                yield pd.DataFrame(slots, columns=["_of", "_turn", "slot"])
+
+    slots = docs.sparkSession.range(schedule.stretches).mapInPandas(place, "_of int, _turn long, slot long")
 
     rows = sum(r.rows for r in measured)
     placed = with_running_totals(packed, "_source", ["_id", "_bytes"], {"_start": F.col("_bytes")}, rows, len(plan))
     last = F.floor((F.col("_wanted") - 1 - F.col("_start")) / F.col("_once"))
 
-    def climb(turn: Column, step: Column) -> Column:
-        # The product can pass 64 bits, the quotient is a slot again.
-        product = (turn + 1).cast("decimal(19,0)") * step["both"].cast("decimal(13,0)")
-        return F.call_function("div", product - step["start"] - 1, step["mine"].cast("decimal(13,0)"))
-
     return (
         placed.join(F.broadcast(plan_df), F.col("_source").eqNullSafe(F.col("_name")))
         .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), last)))
         .withColumn("_at", F.col("pass") * F.col("_once") + F.col("_start"))
         .withColumn("block", F.floor(F.col("_at") / half))
+        .join(small(slots, schedule.end), (F.col("_nth") == F.col("_of")) & (F.col("block") == F.col("_turn")))
         .select(
             "_row.*",
             (F.col("_bytes") - 1).alias("bytes"),
             "pass",
             "block",
-            F.aggregate("_steps", F.col("block"), climb).alias("slot"),
+            "slot",
             (F.col("_at") % half).alias("place"),
         )
     )

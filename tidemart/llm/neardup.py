@@ -35,6 +35,8 @@ POSITIONS = 256
 MISSED = 1e-5
 #: Classes of a candidate group compared in one task are at most about twice as many.
 BLOCK = 2_000
+#: Characters of text that are signed at once; a longer text is taken alone.
+SIGNED_AT_ONCE = 1 << 21
 _U = np.uint64
 _TOP = _U(56)
 
@@ -192,12 +194,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = shingle_sets(batch["text"], words)
-            kinds = [hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "kind": kinds,
-                "bands": list(bands(signatures(sets), rows)),
-            })
+            part = batch["text"].str.len().fillna(0).cumsum() // SIGNED_AT_ONCE
+            for _, some in batch.groupby(part.to_numpy()):
+                sets = shingle_sets(some["text"], words)
+                kinds = [hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets]
+                yield pd.DataFrame({
+                    "doc_id": some["doc_id"], "n_shingles": [len(s) for s in sets], "kind": kinds,
+                    "bands": list(bands(signatures(sets), rows)),
+                })
 
     signed = checkpointed(texts.mapInPandas(sign, "doc_id long, n_shingles long, kind binary, bands array<long>"))
     classes = signed.where("kind IS NOT NULL").groupBy("kind").agg(

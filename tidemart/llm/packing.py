@@ -58,8 +58,9 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: str) -> bytes:
         bare, lower = word.rstrip(".,!?;:"), word.lower()
-        if bare != word and bare.isalpha():
-            # Letters and the punctuation after them are always separate tokens.
+        if bare != word and bare.isalpha() and is_normalized("NFC", bare) and len(bare.lower()) == len(bare):
+            # Letters and the punctuation after them are separate tokens, unless
+            # rewriting the letters leaves a mark at their end.
             ids = self[bare] + self[word[len(bare):]]
         elif word.isalpha() and is_normalized("NFC", word) and len(lower) == len(word) and "\u03a3" not in word:
             # Plain letters pass everything before the model unchanged. A capital

@@ -17,6 +17,8 @@ All of it is DataFrame expressions; offsets count characters, ends exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ RUNS = (r"[A-Za-z0-9+/]{20,}={0,2}", r"[A-Za-z0-9_-]{20,}={0,2}", r"[A-Za-z0-9]{
 #: Least length of an assigned value.
 ASSIGNED = 12
 FALSE_RATE = 0.05
+#: Matches whose places are added up at a time.
+PART = 128
 #: Lengths from which a new band starts.
 BANDS = (20, 28, 40, 64, 128)
 
@@ -49,6 +53,11 @@ ENCODINGS = (
 _SPAN = "struct<start: int, kind: int, end: int, text: string>"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, even where ``body`` loops over something else."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _spans(text: Column, kind: str, regex: str) -> Column:
     """All matches of ``regex``, leftmost and without overlap, as ``_SPAN`` structs."""
     pattern = F.lit(regex)
@@ -56,7 +65,8 @@ def _spans(text: Column, kind: str, regex: str) -> Column:
     between = F.transform(F.split(text, regex, -1), F.char_length)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     values = F.regexp_extract_all(text, pattern, F.lit(2)) if kind == "assign" else matches
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    empty = F.array().cast(f"array<{_SPAN}>")
+    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
     def add(done: Column, match: Column) -> Column:
         begin = done["at"] + match["before"]
@@ -64,11 +74,28 @@ def _spans(text: Column, kind: str, regex: str) -> Column:
         span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), match["value"].alias("text"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
+    def follow(done: Column, part: Column) -> Column:
+        """Put a part, whose places count from its own start, behind those before it."""
+        placed = F.struct(done["at"].alias("at"), part["spans"].alias("spans"))
+        return F.struct((done["at"] + part["at"]).alias("at"), F.concat(done["parts"], F.array(placed)).alias("parts"))
+
+    def moved(part: Column) -> Column:
+        return F.transform(part["spans"], lambda s: F.struct(
+            (s["start"] + part["at"]).alias("start"), s["kind"].alias("kind"), (s["end"] + part["at"]).alias("end"), s["text"].alias("text")
+        ))
+
+    def placed(parts: Column) -> Column:
+        # Arrays are copied as they grow, so they grow in parts.
+        begins = F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(PART))
+        summed = F.transform(begins, lambda i: F.aggregate(F.slice(parts, i, F.lit(PART)), start, add))
+        none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<at: int, spans: array<{_SPAN}>>>").alias("parts"))
+        return F.flatten(F.transform(F.aggregate(summed, none, follow, lambda done: done["parts"]), moved))
+
     parts = F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("before"), matches.alias("text"), values.alias("value"))
-    found = F.aggregate(parts, start, add, lambda done: done["spans"])
+    found = _let(parts, placed)
     if kind == "assign":
         found = F.filter(found, lambda s: F.char_length(s["text"]) >= ASSIGNED)
-    return F.when(text.rlike(regex), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.when(text.rlike(regex), found).otherwise(empty)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -136,22 +163,42 @@ def randomness(strings: Column) -> Column:
     return strings
 
 
-def _tested(docs: DataFrame) -> DataFrame:
-    """Add ``_base``, the spans of known form, and ``_strings``, other long strings with their ``chance``."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    runs = F.array_distinct(F.concat(*[_spans(text, "random", run) for run in RUNS]))
-    known = {f"_{kind}": _spans(text, kind, regex) for kind, regex in PATTERNS.items()}
-    found = docs.withColumns(known | {"_random": runs}).withColumn(
-        "_base", F.array_sort(F.concat("_assign", "_access", "_hex"))
-    )
+def _others(base: Column, runs: Column) -> Column:
+    """The distinct ``runs`` that do not coincide with a span of ``base``, in one pass over all in order."""
+
+    def placed(spans: Column, new: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(new).alias("new"), s.alias("span")))
+
+    def differing(t: Column) -> Column:
+        before = F.concat(F.array(F.lit(None).cast(f"struct<start: int, end: int, new: boolean, span: {_SPAN}>")), t)
+
+        def fresh(x: Column) -> Column:
+            same = (x["now"]["start"] == x["before"]["start"]) & (x["now"]["end"] == x["before"]["end"])
+            return x["now"]["new"] & ~F.coalesce(same, F.lit(False))
 
-    def apart(s: Column) -> Column:
-        return ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        return F.transform(F.filter(F.arrays_zip(t.alias("now"), before.alias("before")), fresh), lambda x: x["now"]["span"])
 
-    found = found.withColumn("_random", F.filter("_random", apart))
-    chances = randomness(F.transform("_random", lambda s: s["text"]))
-    tested = F.arrays_zip(F.col("_random").alias("span"), chances.alias("chance"))
-    return found.withColumn("_strings", F.filter(tested, lambda t: t["chance"].isNotNull()))
+    return _let(F.array_sort(F.concat(placed(base, False), placed(runs, True))), differing)
+
+
+def _tested(column: Column) -> Column:
+    """``base``, the spans of known form in a text, and ``strings``, other long strings with their ``chance``."""
+    text = F.coalesce(column, F.lit(""))
+    base = F.array_sort(F.concat(*[_spans(text, kind, regex) for kind, regex in PATTERNS.items()]))
+    runs = F.concat(*[_spans(text, "random", run) for run in RUNS])
+
+    def apart(t: Column) -> Column:
+        def alone(s: Column) -> Column:
+            return ~F.exists(t["base"], lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+
+        return F.struct(t["base"].alias("base"), F.filter(_others(t["base"], t["runs"]), alone).alias("runs"))
+
+    def judged(t: Column) -> Column:
+        chances = randomness(F.transform(t["runs"], lambda s: s["text"]))
+        strings = F.filter(F.arrays_zip(t["runs"].alias("span"), chances.alias("chance")), lambda x: x["chance"].isNotNull())
+        return F.struct(t["base"].alias("base"), strings.alias("strings"))
+
+    return _let(_let(F.struct(base.alias("base"), runs.alias("runs")), apart), judged)
 
 
 def _band(length: Column) -> Column:
@@ -162,8 +209,7 @@ def ruled_out(docs: DataFrame) -> list[float]:
     """For each band of lengths the chance up to which its strings are ruled out as not random."""
     # Steps of a tenth of a power of ten, so that one small table holds all counts.
     counts = (
-        _tested(docs.select("text"))
-        .select(F.explode("_strings").alias("s"))
+        docs.select(F.explode(_tested(F.col("text"))["strings"]).alias("s"))
         .groupBy(
             _band(F.char_length("s.span.text")).alias("band"),
             F.least(F.floor(-10 * F.log10(F.greatest("s.chance", F.lit(1e-30)))), F.lit(300)).alias("step"),
@@ -193,17 +239,24 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     columns are kept.
     """
     limits = F.array(*[F.lit(x) for x in ruled_out(docs)])
-    random = F.filter(
-        "_strings", lambda t: t["chance"] > F.get(limits, _band(F.char_length(t["span"]["text"])))
-    )
-    found = _tested(docs).withColumn("_random", F.transform(random, lambda t: t["span"]))
 
-    def whole(s: Column) -> Column:
-        length = F.char_length(s["text"])
-        return ~F.exists("_random", lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (F.char_length(o["text"]) > length))
+    def chosen(t: Column) -> Column:
+        random = F.filter(t["strings"], lambda s: s["chance"] > F.get(limits, _band(F.char_length(s["span"]["text"]))))
+        return F.struct(t["base"].alias("base"), F.transform(random, lambda s: s["span"]).alias("random"))
+
+    def merged(t: Column) -> Column:
+        def whole(s: Column) -> Column:
+            length = F.char_length(s["text"])
+            return ~F.exists(
+                t["random"], lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (F.char_length(o["text"]) > length)
+            )
 
-    spans = F.array_sort(F.concat("_base", F.filter("_random", whole)))
-    return found.select(*docs.columns, F.col("_base").alias("base_spans"), spans.alias("secret_spans"))
+        return F.struct(t["base"].alias("base"), F.array_sort(F.concat(t["base"], F.filter(t["random"], whole))).alias("all"))
+
+    found = docs.select(F.struct("*").alias("row"), _let(_let(_tested(F.col("text")), chosen), merged).alias("found"))
+    return found.select(
+        *[F.col("row")[c].alias(c) for c in docs.columns], F.col("found.base").alias("base_spans"), F.col("found.all").alias("secret_spans")
+    )
 
 
 def listed(spans: Column) -> Column:
