@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.fingerprint import fingerprint64
 from tidemart.operators.dedup import keep_first
-from tidemart.operators.joins import not_in
+from tidemart.operators.joins import not_in, with_new_keys
 from tidemart.plans import models as M
 from tidemart.plans.build import MartBuilder, read_model
 from tidemart.plans.quality import duplicate_keys, duplicate_values, out_of_range
 from tidemart.schemas import STAGING_BY_SOURCE
 from tidemart.sources.ingest import IngestError, create_staging, decimals_to_double, ingest_table
-from tidemart.sources.jdbc import HEX_BOUNDARIES, range_predicates
+from tidemart.sources.jdbc import boundaries_query, range_count, range_predicates
 from tidemart.sources.warehouse import Warehouse
 
 UTC = timezone.utc
@@ -325,11 +325,47 @@ def test_jdbc_ranges_cover_every_value_exactly_once(values):
     if values:
         con.executemany("INSERT INTO t VALUES (?)", [(v,) for v in values])
     total = 0
-    for pred in range_predicates("k", HEX_BOUNDARIES):
+    for pred in range_predicates("k", "123456789abcdef"):
         total += con.execute(f"SELECT count(*) FROM t WHERE {pred}").fetchone()[0]
     assert total == len(values)
 
 
+def ranges_of(con: duckdb.DuckDBPyConnection, rows: int, rows_per_range: int) -> list[int]:
+    """Rows in each range that a table ``t`` is read in."""
+    query = boundaries_query("t", "k", rows, range_count(rows, rows_per_range))
+    # DuckDB takes the share of rows to sample with its unit only.
+    found = con.execute(query.replace(") WHERE", " PERCENT) WHERE")).fetchall()
+    limits = [lowest for _, lowest in sorted(found)]
+    return [con.execute(f"SELECT count(*) FROM t WHERE {p}").fetchone()[0] for p in range_predicates("k", limits)]
+
+
+@pytest.mark.parametrize("key", ["md5(i::VARCHAR)", "'order-' || lpad(i::VARCHAR, 9, '0')"])
+def test_ten_times_the_rows_are_read_in_ten_times_the_ranges(key):
+    for rows in (40_000, 400_000):
+        con = duckdb.connect()
+        con.execute(f"CREATE TABLE t AS SELECT {key} AS k FROM range({rows}) r(i)")
+        sizes = ranges_of(con, rows, 10_000)
+        assert len(sizes) == rows // 10_000 and sum(sizes) == rows
+        assert max(sizes) < 2 * 10_000
+
+
+def test_a_key_with_a_third_of_all_rows_stays_in_one_range():
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t AS SELECT CASE WHEN i % 3 = 0 THEN 'hot' WHEN i % 100 > 0 THEN md5(i::VARCHAR) END AS k FROM range(90000) r(i)")
+    sizes = ranges_of(con, 90_000, 10_000)
+    assert sum(sizes) == 90_000 and sorted(sizes)[-2] < 20_000
+
+
+def test_new_keys_are_found_as_by_not_in(spark):
+    rows = [("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5), ("c", 5)]
+    left = spark.createDataFrame(rows, "k string, v int")
+    for stored in ([], ["a"], ["a", None], ["x", "c"]):
+        right = spark.createDataFrame([(k,) for k in stored], "k string")
+        expected = sorted(map(str, not_in(left, right, "k").collect()))
+        for limit in (0, 100):
+            assert sorted(map(str, with_new_keys(left, right, "k", broadcast_limit=limit).collect())) == expected
+
+
 def test_skew_safe_lookup_equals_a_plain_left_join(spark):
     from tidemart.operators.joins import hot_keys, skew_safe_lookup
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 from datetime import date
 
+import pytest
+
 from tidemart.plans import jobs
 from tidemart.plans import models as M
 from tidemart.plans.build import full_result, new_rows
 from tidemart.sources.tables import ROWS_PER_TASK, buckets_for, write_parallelism
+from tidemart.sources.warehouse import session_conf
 from tidemart.plans.reports import items_in_date_range, orders_in_day_range, payments_of_orders
 
 
@@ -85,6 +88,21 @@ def test_updates_leave_out_stored_rows_before_ranking(spark, sf_small):
     assert "PushedFilters: [IsNotNull(shipping_limit_date), GreaterThanOrEqual(shipping_limit_date" in items
 
 
+@pytest.mark.parametrize("model", [M.DIM_CUSTOMERS, M.ORDER_PAYMENTS_FACT])
+def test_updates_shuffle_no_stored_keys(spark, sf_small, model):
+    wh = jobs._built(spark, sf_small)
+    # Small tables would be broadcast; large ones are not.
+    with session_conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = plan_of(new_rows(model, wh, jobs.DEFAULT_RUN_TS)).splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    at = next(i for i, line in enumerate(lines) if "Bucketed: true" in line)
+    steps = []
+    while "LeftAnti" not in lines[at]:
+        at = max(i for i in range(at) if depth[i] < depth[at])
+        steps.append(lines[at])
+    assert len(steps) > 1 and not any("Exchange" in step for step in steps)
+
+
 def test_larger_tables_are_written_by_more_tasks(spark):
     rows = 100 * ROWS_PER_TASK
     assert write_parallelism(spark, 10) == 8

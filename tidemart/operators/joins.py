@@ -3,6 +3,8 @@
 * ``not_in``: SQL ``NOT IN`` with three-valued logic, as a sort-merge
   ``left_anti`` join plus a one-row guard (Spark's own ``NOT IN`` rewrite
   forces a broadcast of the subquery, whatever its size).
+* ``with_new_keys``: the same rows, found by comparing distinct keys first, so
+  that neither the rows nor stored keys in matching buckets are shuffled.
 * ``lookup``: left equi-join from a fact to a dimension that broadcasts the
   dimension only when its measured size is under a bound, and otherwise
   lets AQE plan a shuffle join with skew splitting.
@@ -49,6 +51,22 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.count() <= limit
 
 
+def with_new_keys(
+    df: DataFrame, stored: DataFrame, key: str, *, broadcast_limit: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is ``NOT IN`` the ``stored`` keys, as by ``not_in``.
+
+    Only the distinct keys of ``df`` are shuffled to meet the stored ones, which
+    stay in place if their table is bucketed by the key. The new keys, few on
+    most days, then pick the rows by a broadcast; above ``broadcast_limit`` they
+    take a shuffle join.
+    """
+    new = not_in(df.select(key).distinct(), stored, key).select(F.col(key).alias("__new_key"))
+    if row_count_at_most(new, broadcast_limit):
+        new = F.broadcast(new)
+    return df.join(new, F.col(key).eqNullSafe(F.col("__new_key")), "left_semi")
+
+
 def lookup(
     df: DataFrame,
     dim: DataFrame,

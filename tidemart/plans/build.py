@@ -44,7 +44,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemart.functions.columns import MICROS_PER_DAY
-from tidemart.operators.joins import not_in
+from tidemart.operators.joins import with_new_keys
 from tidemart.plans import models as M
 from tidemart.plans.models import HIGH_WATER, MODELS, NEW_KEYS, NEW_NAMES, Model
 from tidemart.sources.leases import Lease, folder_exists, lease, remove_folder
@@ -304,7 +304,7 @@ def new_rows(model: Model, wh: Warehouse, run_ts: datetime, mark: int | None = N
     """
     stored = read_model(wh, model)
     if model.rule == NEW_KEYS:
-        return full_result(model, wh, run_ts, lambda staged: not_in(staged, stored, model.key[0]))
+        return full_result(model, wh, run_ts, lambda staged: with_new_keys(staged, stored, model.key[0]))
     if model.rule == NEW_NAMES:
         names = stored.select(*model.key)
         return full_result(model, wh, run_ts).join(names, list(model.key), "left_anti")

@@ -232,6 +232,8 @@ DIM_CUSTOMERS = Model(
     ),
     ("customer_id",),
     NEW_KEYS,
+    # Updates and the order lookup find customers by id, without a shuffle of this table.
+    layout=Layout(buckets=(8, "customer_id"), cluster_by=("customer_id",)),
 )
 DIM_SELLERS = Model(
     "dim_sellers",

@@ -291,48 +291,32 @@ def missing_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return not_in(orders, customers, "customer_id").select("order_id")
 
 
-# --- fused evaluation ----------------------------------------------------
+# --- evaluation of a whole table --------------------------------------------
 def _evaluate_table(
     df: DataFrame, checks: Sequence[Check], read: TableReader
 ) -> dict[Check, int]:
-    row_checks = [c for c in checks if c.name in ROW_CHECKS]
-    group_cols = sorted({c.column for c in checks if c.name in (UNIQUE, UNIQUE_ORDERS)})
+    """Failures per check: all row checks in one scan, each key check over its column alone.
+
+    Row checks add up within each task, so only one row per task is shuffled;
+    counting rows per key shuffles the keys and nothing else.
+    """
     results: dict[Check, int] = {}
-    fused_col = group_cols[0] if group_cols else None
-
-    if fused_col is None:
-        if row_checks:
-            aggs = [F.count_if(c.violation()).alias(f"c{i}") for i, c in enumerate(row_checks)]
-            row = df.agg(*aggs).first()
-            results.update({c: int(row[f"c{i}"]) for i, c in enumerate(row_checks)})
-    else:
-        per_value = df.groupBy(fused_col).agg(
-            F.count(F.lit(1)).alias("__n"),
-            *[F.count_if(c.violation()).alias(f"c{i}") for i, c in enumerate(row_checks)],
-        )
-        n = F.col("__n")
-        row = per_value.agg(
-            F.count_if(F.col(fused_col).isNotNull() & (n > 1)).alias("__unique"),
-            F.count_if(n > 1).alias("__keys"),
-            *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(row_checks))],
-        ).first()
-        results.update({c: int(row[f"c{i}"] or 0) for i, c in enumerate(row_checks)})
+    row_checks = [c for c in checks if c.name in ROW_CHECKS]
+    if row_checks:
+        row = df.agg(*[F.count_if(c.violation()).alias(f"c{i}") for i, c in enumerate(row_checks)]).first()
+        results.update({c: int(row[i]) for i, c in enumerate(row_checks)})
+
+    for column in sorted({c.column for c in checks if c.name in (UNIQUE, UNIQUE_ORDERS)}):
+        # Every repeated value counts for one check, NULL only for the other.
+        repeated = duplicate_keys(df, column).agg(F.count(column), F.count(F.lit(1))).first()
         for c in checks:
-            if c.column == fused_col and c.name == UNIQUE:
-                results[c] = int(row["__unique"])
-            if c.column == fused_col and c.name == UNIQUE_ORDERS:
-                results[c] = int(row["__keys"])
+            if c.column == column and c.name in (UNIQUE, UNIQUE_ORDERS):
+                results[c] = int(repeated[0 if c.name == UNIQUE else 1])
 
     for c in checks:
-        if c in results:
-            continue
-        if c.name == UNIQUE:
-            results[c] = duplicate_values(df, c.column).count()
-        elif c.name == UNIQUE_ORDERS:
-            results[c] = duplicate_keys(df, c.column).count()
-        elif c.name == MISSING_CUSTOMERS:
+        if c.name == MISSING_CUSTOMERS:
             results[c] = missing_customers(df, read("dim_customers")).count()
-        else:
+        elif c not in results:
             raise ValueError(c.name)
     return results
 
