@@ -6,12 +6,13 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemart.plans import jobs
 from tidemart.plans import models as M
 from tidemart.plans.build import full_result, new_rows
-from tidemart.sources.tables import ROWS_PER_TASK, buckets_for, write_parallelism
-from tidemart.sources.warehouse import session_conf
+from tidemart.sources.tables import ROWS_PER_TASK, buckets_for, replace_table, write_parallelism
+from tidemart.sources.warehouse import Warehouse, session_conf
 from tidemart.plans.reports import items_in_date_range, orders_in_day_range, payments_of_orders
 
 
@@ -103,6 +104,18 @@ def test_updates_shuffle_no_stored_keys(spark, sf_small, model):
     assert len(steps) > 1 and not any("Exchange" in step for step in steps)
 
 
+def test_a_hot_key_is_written_by_several_tasks(spark):
+    # Made-up customers: one id holds most rows.
+    ids = F.when(F.col("id") % 4 > 0, F.lit("hot")).otherwise(F.sha2(F.col("id").cast("string"), 256))
+    rows = spark.range(400_000).select(ids.alias("customer_id"), *[F.uuid().alias(c) for c in M.DIM_CUSTOMERS.columns[1:]])
+    wh = Warehouse.fresh(spark).create()
+    name = wh.mart_name("dim_customers")
+    with session_conf(spark, **{"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4MB"}):
+        assert replace_table(spark, name, rows, M.DIM_CUSTOMERS, 400_000) == 400_000
+    hot = spark.table(name).where("customer_id = 'hot'")
+    assert hot.count() == 300_000 and hot.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_larger_tables_are_written_by_more_tasks(spark):
     rows = 100 * ROWS_PER_TASK
     assert write_parallelism(spark, 10) == 8

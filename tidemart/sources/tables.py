@@ -4,8 +4,9 @@
   helper column) are range-distributed on (partition, cluster columns), so a
   busy day is split over several tasks while each file still covers a narrow
   range of the clustering columns;
-* bucketed tables are hash-distributed into exactly their bucket count, so
-  every write adds one sorted file per bucket;
+* bucketed tables are hash-distributed into their bucket count, so a write adds
+  one sorted file per bucket; a bucket swollen by a hot key is split over
+  several tasks and files;
 * other clustered tables are range-distributed and sorted on the cluster
   columns, which makes Parquet min/max statistics selective;
 * the rest are written as the plan leaves them, so a key holding a large
@@ -60,7 +61,7 @@ def arrange(df: DataFrame, model: Model, rows: int, bucket_count: int | None = N
     df = with_partition_column(df, layout)
     if layout.buckets is not None:
         count, column = layout.buckets
-        df = df.repartition(bucket_count or count, column)
+        df = df.hint("rebalance", bucket_count or count, F.col(column))
         return df.sortWithinPartitions(*layout.cluster_by) if layout.cluster_by else df
     order = ([layout.partition] if layout.partition else []) + list(layout.cluster_by)
     if order:
