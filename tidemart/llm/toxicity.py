@@ -36,6 +36,8 @@ CONTRAST = 6
 STEM_LETTERS = (4, 5, 6, 7, 8)
 #: Words on either side of a stem that the field is trained on.
 AROUND = 4
+#: Windows of a text to train on, besides one for each of its stems.
+WINDOWS = 8
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -113,33 +115,44 @@ class ToxicityModel:
         return sorted(enumerate(self.stems), key=lambda s: (-len(s[1]), s[1]))
 
     @cached_property
-    def runs(self) -> list[np.ndarray]:
-        """Scaled powers of the step over a word without a stem; the last stands for all longer runs."""
-        step = np.exp(self.moves) * np.exp([0.0, self.weights[0]])
-        powers = [np.eye(2)]
-        for _ in range(64):
-            powers.append(powers[-1] @ step)
-            powers[-1] = powers[-1] / powers[-1].sum()
+    def doublings(self) -> list[np.ndarray]:
+        """The step over 1, 2, 4, ... words without a stem, each scaled to a sum of 1."""
+        powers = [np.exp(self.moves) * np.exp([0.0, self.weights[0]])]
+        for _ in range(40):
+            powers.append(powers[-1] @ powers[-1] / (powers[-1] @ powers[-1]).sum())
         return powers
 
+    def run(self, words: int) -> np.ndarray:
+        """The scaled step over ``words`` words without a stem, however many."""
+        result = np.eye(2)
+        for power in self.doublings:
+            if not words:
+                break
+            if words & 1:
+                result = result @ power
+                result = result / result.sum()
+            words >>= 1
+        return result
+
     def marginals(self, weights: Sequence[float], gaps: Sequence[int]) -> np.ndarray:
         """Chance of the toxic tag for each word with a stem.
 
-        ``gaps`` counts the words before, between and after them.
+        ``gaps`` counts the words before, between and after them. The first
+        word follows one of unknown tag.
         """
-        runs, move = self.runs, np.exp(self.moves)
+        runs, move = [self.run(gap) for gap in gaps], np.exp(self.moves)
         own = [np.exp([0.0, w]) for w in weights]
-        ahead, state = [], np.ones(2) @ runs[min(gaps[0], 64)]
-        for w, gap in zip(own, gaps[1:]):
+        ahead, state = [], np.ones(2) @ runs[0]
+        for w, run in zip(own, runs[1:]):
             state = (state @ move) * w
             state = state / state.sum()
             ahead.append(state)
-            state = state @ runs[min(gap, 64)]
-        back, result = runs[min(gaps[-1], 64)] @ np.ones(2), np.zeros(len(own))
+            state = state @ run
+        back, result = runs[-1] @ np.ones(2), np.zeros(len(own))
         for i in range(len(own) - 1, -1, -1):
             both = ahead[i] * back
             result[i] = both[1] / both.sum()
-            back = runs[min(gaps[i], 64)] @ (move @ (own[i] * back))
+            back = runs[i] @ (move @ (own[i] * back))
             back = back / back.sum()
         return result
 
@@ -202,6 +215,15 @@ def fit_field(codes: np.ndarray, tags: np.ndarray, stems: int, rounds: int = 200
     return theta[: stems + 1], theta[stems + 1 :].reshape(2, 2)
 
 
+def training_places(places: Sequence[int], codes: Sequence[int]) -> list[int]:
+    """Which of the ``places`` in a text to train on: one for each stem there, and ``WINDOWS`` more.
+
+    Places are taken in an order that scatters them over the whole text.
+    """
+    scattered = sorted(places, key=lambda i: (i + 1) * 0x9E3779B1 % 2**32)
+    return sorted({*{codes[i]: i for i in reversed(scattered)}.values()} | set(scattered[:WINDOWS]))
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression with a small penalty, by Newton's method."""
     w = np.zeros(x.shape[1])
@@ -262,8 +284,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> To
                 codes = [code.get(word.start(), 0) for word in _WORD.finditer(text)]
                 padded = [0] * AROUND + codes + [0] * AROUND
                 at = [i for i, c in enumerate(codes) if c] or [len(codes) // 2]
-                # A few windows of each document suffice to weigh its stems.
-                rows += [(padded[i : i + 2 * AROUND + 1], tag) for i in at[:8]]
+                rows += [(padded[i : i + 2 * AROUND + 1], tag) for i in training_places(at, codes)]
             yield pd.DataFrame(rows, columns=["codes", "label"])
 
     seen = sample.mapInPandas(windows, "codes array<int>, label int").toPandas()
