@@ -13,6 +13,7 @@ subset. Two texts are compared on the sizes that both use.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator, Mapping
 
@@ -21,42 +22,65 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.llm.common import checkpointed
 from tidemart.llm.words import mixed, word_hashes
 
 #: Random subsets of the lexicon at each size.
 SUBSETS = 32
 #: Texts with fewer words in the lexicon are fingerprinted by all their words.
 LEAST_WORDS = 4
-#: Distinct words whose counts a task holds before it passes them on.
-WORDS_HELD = 4_000_000
 _SEEDS = mixed(np.arange(1, SUBSETS + 1, dtype=np.uint64))
 _EMPTY = "0"
 
 
+def _counted(batches: Iterator[pd.DataFrame], keep: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, int]:
+    """Words with the number of texts they occur in, and the number of texts."""
+    words, counts, texts = np.array([], dtype=np.uint64), np.array([], dtype=np.int64), 0
+    for batch in batches:
+        found = [np.unique(h) for h in word_hashes(batch["text"])]
+        texts += len(found)
+        new, times = np.unique(np.concatenate(found), return_counts=True)
+        if keep is not None:
+            known = np.isin(new, keep, assume_unique=True)
+            new, times = new[known], times[known]
+        words, at = np.unique(np.concatenate([words, new]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([counts, times]), len(words)).astype(np.int64)
+    return words, counts, texts
+
+
 def build_lexicon(docs: DataFrame, least: float = 0.001, most: float = 0.05) -> np.ndarray:
     """Hashes of the words that occur in a share from ``least`` to ``most`` of all texts.
 
-    Counts cover all documents: each partition counts its words, and only
-    these counts are shuffled and added up. The lexicon, which alone reaches
-    the driver, has at most (distinct words of an average text / ``least``)
-    words, whatever the size of the corpus.
+    Counts cover all documents, in two passes. In the first, a partition keeps
+    back the words in less than the share ``least`` of its texts. Even if each
+    partition kept back as many texts with a word as it may, the word must
+    reach that share of all texts to be a candidate; the second pass counts
+    just the candidates. Small partitions keep back nothing, so their rare
+    words are ruled out before anything reaches the driver.
     """
+    texts = docs.select("text")
+
+    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words, counts, n = _counted(batches, None)
+        kept_back = max(0, math.ceil(least * n) - 1)
+        told = counts > kept_back
+        yield pd.DataFrame({"word": words[told].view(np.int64), "beyond": counts[told] - kept_back})
+        yield pd.DataFrame({"word": pd.array([None], dtype="Int64"), "beyond": [kept_back]})
+
+    total = docs.count()
+    # The row without a word adds up what all partitions may have kept back.
+    sums = checkpointed(texts.mapInPandas(frequent, "word long, beyond long").groupBy("word").agg(F.sum("beyond").alias("beyond")))
+    kept_back = sum(r["beyond"] for r in sums.where("word IS NULL").collect())
+    found = sums.where(F.col("word").isNotNull() & (F.col("beyond") + kept_back >= least * total)).select("word").toPandas()["word"]
+    candidates = np.sort(found.to_numpy(dtype=np.int64).view(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast(candidates)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, counts = np.array([], dtype=np.uint64), np.array([], dtype=np.int64)
-        for batch in batches:
-            new, times = np.unique(np.concatenate([np.unique(h) for h in word_hashes(batch["text"])]), return_counts=True)
-            words, at = np.unique(np.concatenate([words, new]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([counts, times]), len(words)).astype(np.int64)
-            if len(words) > WORDS_HELD:
-                yield pd.DataFrame({"word": words.view(np.int64), "texts": counts})
-                words, counts = words[:0], counts[:0]
+        words, counts, _ = _counted(batches, shared.value)
         yield pd.DataFrame({"word": words.view(np.int64), "texts": counts})
 
-    total = docs.count()
     band = (
-        docs.select("text")
-        .mapInPandas(counted, "word long, texts long")
+        texts.mapInPandas(counted, "word long, texts long")
         .groupBy("word")
         .agg(F.sum("texts").alias("texts"))
         .where(F.col("texts").between(least * total, most * total))
