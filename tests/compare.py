@@ -20,6 +20,7 @@ SOURCE_TABLES = (
     "products_dataset",
     "sellers_dataset",
     "product_category_name_translation_dataset",
+    "customers_next_dataset",
 )
 
 

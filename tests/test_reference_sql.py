@@ -22,7 +22,8 @@ def test_job_matches_reference_sql(spark, sf_medium, name):
     "name",
     ["dim_geolocation", "orders_fact", "order_items_fact", "order_payments_fact",
      "orders_reviews_fact", "suite_staging", "check_missing_customers", "category_lookup_misses",
-     "category_sales_monthly", "customer_cohorts", "seller_scorecard", "orders_status_history"],
+     "category_sales_monthly", "customer_cohorts", "seller_scorecard", "orders_status_history",
+     "customer_address_history", "customer_segments"],
 )
 def test_job_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)

@@ -10,7 +10,7 @@ the first time, reading a range from a partitioned fact, or a whole refresh.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tidemart.plans import models as M
 from tidemart.plans import pipeline, quality
 from tidemart.plans.build import MartBuilder, full_refresh, read_model
+from tidemart.plans.customers import delivered_addresses, scored_persons, with_delivery
+from tidemart.plans.deliveries import late_delivery_risks, promised_orders, rated_lanes
 from tidemart.plans.reports import (
     category_lookup_misses as _category_lookup_misses,
 )
@@ -281,6 +283,45 @@ def orders_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_states(_copy(spark, source_dir, "orders_dataset"))
 
 
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every address of each customer account, after the first delivery and the next day's."""
+    files = FileSource(source_dir)
+    next_day = Warehouse.fresh(spark).create()
+    ingest_table(next_day, lambda s, _: files(s, "customers_next_dataset"), "customers_dataset")
+    first = delivered_addresses(_copy(spark, source_dir, "customers_dataset"), DEFAULT_RUN_TS)
+    return with_delivery(first, next_day.staging("stg_customers_dataset"), DEFAULT_RUN_TS + timedelta(days=1))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every person scored by how recently, how often and for how much they bought."""
+    sources = ["orders_dataset", "customers_dataset", "order_items_dataset"]
+    wh = _with_models(spark, source_dir, sources, M.DIM_CUSTOMERS, M.ORDERS_FACT)
+    items = M.build_order_items_fact(wh.staging("stg_order_items_dataset"))
+    return scored_persons(read_model(wh, M.ORDERS_FACT), items)
+
+
+def shipping_lanes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item lines, distance, freight and delivery time from seller state to customer state."""
+    others = ["orders_dataset", "customers_dataset", "sellers_dataset", "geolocation_dataset"]
+    wh = _staged(spark, source_dir, ["order_items_dataset", *others])
+    items = M.build_order_items_fact(wh.staging("stg_order_items_dataset"))
+    return rated_lanes(items, *[wh.staging(f"stg_{t}") for t in others])
+
+
+def late_delivery_risk(
+    spark: SparkSession, source_dir: str, cut: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """How likely each order placed since ``cut`` is to come late, learned from those before."""
+    wh = _staged(spark, source_dir, ["orders_dataset", "order_items_dataset", "customers_dataset", "sellers_dataset"])
+    promised = promised_orders(
+        wh.staging("stg_orders_dataset"),
+        M.build_order_items_fact(wh.staging("stg_order_items_dataset")),
+        wh.staging("stg_customers_dataset"),
+        wh.staging("stg_sellers_dataset"),
+    )
+    return late_delivery_risks(promised, cut)
+
+
 # --- whole pipeline -----------------------------------------------------------
 def _built(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> Warehouse:
     wh = Warehouse.fresh(spark).create()

@@ -607,8 +607,86 @@ SELECT order_id, row_number() OVER (
 FROM states
 """
 
+CUSTOMER_ADDRESS_HISTORY = f"""
+WITH a AS ({DIM_CUSTOMERS}
+), b AS ({DIM_CUSTOMERS.replace("customers_dataset", "customers_next_dataset")}
+), first AS (
+  SELECT customer_id, min((customer_zip_code_prefix, customer_city, customer_state)) AS addr FROM a GROUP BY customer_id
+), later AS (
+  SELECT customer_id, min((customer_zip_code_prefix, customer_city, customer_state)) AS addr FROM b GROUP BY customer_id
+), moved AS (
+  SELECT later.* FROM later LEFT JOIN first USING (customer_id) WHERE first.addr IS DISTINCT FROM later.addr
+), versions AS (
+  SELECT first.customer_id, first.addr, TIMESTAMPTZ '2027-01-01 00:00:00+00' AS valid_from,
+         CASE WHEN moved.customer_id IS NOT NULL THEN TIMESTAMPTZ '2027-01-02 00:00:00+00' END AS valid_to
+  FROM first LEFT JOIN moved USING (customer_id)
+  UNION ALL
+  SELECT customer_id, addr, TIMESTAMPTZ '2027-01-02 00:00:00+00', NULL FROM moved
+)
+SELECT customer_id, addr[1] AS customer_zip_code_prefix, addr[2] AS customer_city, addr[3] AS customer_state,
+       valid_from, valid_to
+FROM versions
+"""
+
+CUSTOMER_SEGMENTS = f"""
+WITH f AS ({ORDERS_FACT}
+), i AS ({ORDER_ITEMS_FACT}
+), placed AS (
+  SELECT order_id, min(order_purchase_timestamp) AS bought FROM f GROUP BY order_id
+), spent AS (
+  SELECT order_id, sum(COALESCE(price, 0.0) + COALESCE(freight_value, 0.0)) AS spend FROM i GROUP BY order_id
+), bought AS (
+  SELECT DISTINCT customer_unique_id, order_id, bought FROM f JOIN placed USING (order_id)
+  WHERE bought IS NOT NULL AND customer_unique_id <> 'Unknown'
+), persons AS (
+  SELECT customer_unique_id, {_utc_date("max(bought)")} AS last_order, count(*) AS orders,
+         round(sum(COALESCE(spend, 0.0)), 2) AS spend
+  FROM bought LEFT JOIN spent USING (order_id) GROUP BY customer_unique_id
+)
+SELECT *,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM persons
+"""
+
+# Means of long columns: the last digits depend on the order in which rows are added up.
+SHIPPING_LANES = f"""
+WITH i AS ({ORDER_ITEMS_FACT}
+), o AS (
+  SELECT order_id, min(customer_id) AS customer_id,
+         (epoch_us(max(order_delivered_customer_date)) - epoch_us(min(order_purchase_timestamp))) / 86400e6 AS days
+  FROM orders_dataset GROUP BY order_id
+), c AS (
+  SELECT customer_id, customer_zip_code_prefix AS zip, customer_state AS state,
+         row_number() OVER (PARTITION BY customer_id ORDER BY customer_zip_code_prefix NULLS LAST,
+                                                              customer_state NULLS LAST) AS rn
+  FROM ({STAGED_CUSTOMERS})
+), s AS (
+  SELECT seller_id, seller_zip_code_prefix AS zip, seller_state AS state,
+         row_number() OVER (PARTITION BY seller_id ORDER BY seller_zip_code_prefix NULLS LAST,
+                                                            seller_state NULLS LAST) AS rn
+  FROM ({STAGED_SELLERS})
+), g AS (
+  SELECT geolocation_zip_code_prefix AS zip, radians(avg(geolocation_lat)) AS lat, radians(avg(geolocation_lng)) AS lng
+  FROM ({STAGED_GEOLOCATION}) WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL GROUP BY 1
+)
+SELECT COALESCE(s.state, 'Unknown') AS seller_state, COALESCE(c.state, 'Unknown') AS customer_state,
+       count(*) AS lines,
+       avg(2 * 6371 * asin(sqrt(power(sin((b.lat - a.lat) / 2), 2)
+           + cos(a.lat) * cos(b.lat) * power(sin((b.lng - a.lng) / 2), 2)))) AS distance_km,
+       avg(freight_value) AS freight, avg(days) AS delivery_days
+FROM i LEFT JOIN o USING (order_id)
+LEFT JOIN c ON c.customer_id = o.customer_id AND c.rn = 1
+LEFT JOIN s ON s.seller_id = i.seller_id AND s.rn = 1
+LEFT JOIN g a ON a.zip = s.zip LEFT JOIN g b ON b.zip = c.zip
+GROUP BY 1, 2
+"""
+
 REFERENCE_SQL.update(
     {
+        "customer_address_history": CUSTOMER_ADDRESS_HISTORY,
+        "customer_segments": CUSTOMER_SEGMENTS,
         "category_sales_monthly": CATEGORY_SALES_MONTHLY,
         "customer_cohorts": CUSTOMER_COHORTS,
         "seller_scorecard": SELLER_SCORECARD,

@@ -20,6 +20,7 @@ from tidemart.plans import models as M
 from tidemart.functions.columns import UNKNOWN, normalize_text, utc_date
 from tidemart.operators.joins import lookup
 from tidemart.plans.build import BuildLog, mark_literal, read_model, run_id_of
+from tidemart.plans.customers import placed_orders
 from tidemart.sources.warehouse import Warehouse
 
 
@@ -213,13 +214,7 @@ def purchase_cohorts(orders: DataFrame) -> DataFrame:
     orders of unknown persons or without a purchase time are left out, and an
     order counts in the UTC month of its earliest purchase time.
     """
-    placed = (
-        orders.groupBy("order_id", "customer_unique_id")
-        .agg(F.min("order_purchase_timestamp").alias("own"))
-        .withColumn("placed", F.min("own").over(Window.partitionBy("order_id")))
-        .where(F.col("placed").isNotNull() & (F.col("customer_unique_id") != UNKNOWN))
-    )
-    months = placed.select(
+    months = placed_orders(orders).select(
         "customer_unique_id", F.trunc(utc_date("placed"), "month").alias("month")
     ).distinct()
     first = F.min("month").over(Window.partitionBy("customer_unique_id"))
