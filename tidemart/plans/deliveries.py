@@ -151,15 +151,20 @@ def late_delivery_risks(promised: DataFrame, cut: datetime) -> DataFrame:
             return rated.select("order_id", F.lit((late + 1) / (seen + 2)).alias("risk"), "late")
         states = ["seller_state", "customer_state"]
         numbers, flags = [f"{s}_number" for s in states], [f"{s}_flags" for s in states]
-        model = Pipeline(
+        prepare = Pipeline(
             stages=[
                 # A state that was never seen before gets a number of its own.
                 StringIndexer(inputCols=states, outputCols=numbers, handleInvalid="keep"),
                 OneHotEncoder(inputCols=numbers, outputCols=flags),
                 VectorAssembler(inputCols=["promised_days", *hinges, "items", "freight", *flags], outputCol="features"),
-                LogisticRegression(regParam=0.001),
             ]
         ).fit(past)
+        model = LogisticRegression(regParam=0.001).fit(prepare.transform(past))
+        weights, intercept = model.coefficients.toArray().tolist(), model.intercept
     finally:
         past.unpersist()
-    return model.transform(rated).select("order_id", vector_to_array("probability")[1].alias("risk"), "late")
+    # The fitted model keeps a summary with the plan of its training rows, which cannot be
+    # sent to executors; its weights are all that rating takes.
+    terms = F.zip_with(vector_to_array("features"), F.lit(weights), lambda x, w: x * w)
+    margin = F.aggregate(terms, F.lit(float(intercept)), lambda total, term: total + term)
+    return prepare.transform(rated).select("order_id", (1 / (1 + F.exp(-margin))).alias("risk"), "late")
