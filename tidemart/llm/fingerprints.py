@@ -133,10 +133,12 @@ def likeness(left: Column, right: Column) -> Column:
     """Share of subset hashes on which two fingerprints agree, from 0 to 1.
 
     Subsets in which neither text has a word do not count. Equal fingerprints
-    have likeness 1; those of texts too different in length have 0.
+    have likeness 1; those of texts too different in length, or of a text
+    without words and one with words, have 0.
     """
     a, b = F.split(left, " "), F.split(right, " ")
-    ahead = F.get(a, F.lit(0)).cast("int") - F.get(b, F.lit(0)).cast("int")
+    # The fingerprint of a text without words has no size step.
+    ahead = F.get(a, F.lit(0)).try_cast("int") - F.get(b, F.lit(0)).try_cast("int")
     first, second = (lambda x: F.slice(x, 2, SUBSETS)), (lambda x: F.slice(x, 2 + SUBSETS, SUBSETS))
     pairs = (
         F.when(ahead == 0, F.arrays_zip(F.slice(a, 2, 2 * SUBSETS).alias("a"), F.slice(b, 2, 2 * SUBSETS).alias("b")))
