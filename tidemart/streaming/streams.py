@@ -36,7 +36,12 @@ from tidemart.sources.warehouse import Warehouse
 def read_source_stream(
     spark: SparkSession, folder: str, schema, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files arriving in ``folder``, as a stream with a fixed schema."""
+    """Parquet files arriving in ``folder``, as a stream with a fixed schema.
+
+    All files that wait form one micro-batch. ``max_files_per_trigger`` splits
+    them; a model then treats each part as a day of its own, so that files whose
+    rows share keys, or whose times overlap, should not be split.
+    """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
