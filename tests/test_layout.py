@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemart.plans import jobs
 from tidemart.plans import models as M
 from tidemart.plans.build import full_result, new_rows
-from tidemart.sources.tables import ROWS_PER_TASK, buckets_for, replace_table, write_parallelism
+from tidemart.sources.tables import ROWS_PER_TASK, append_rows, arrange, buckets_for, replace_table, write_parallelism
 from tidemart.sources.warehouse import Warehouse, session_conf
 from tidemart.plans.reports import items_in_date_range, orders_in_day_range, payments_of_orders
 
@@ -123,6 +123,25 @@ def test_larger_tables_are_written_by_more_tasks(spark):
     assert buckets_for(10, 16) == 16 and buckets_for(rows, 16) == 128
 
 
+def test_a_small_append_adds_one_file_to_each_day(spark):
+    wh = Warehouse.fresh(spark).create()
+    name = wh.mart_name("orders_reviews_fact")
+    day = F.date_add(F.lit("2025-01-01").cast("date"), (F.col("id") % 5).cast("int"))
+    rows = spark.range(5000).select(
+        F.col("id").cast("string").alias("review_id"), F.col("id").cast("string").alias("order_id"),
+        F.lit(5).alias("review_score"), day.alias("review_creation_date"), F.lit(None).cast("timestamp").alias("review_answer_timestamp"),
+    )
+    replace_table(spark, name, rows.limit(0), M.ORDERS_REVIEWS_FACT, 0)
+    with session_conf(spark, **{"spark.sql.shuffle.partitions": "300"}):
+        assert append_rows(spark, name, rows, M.ORDERS_REVIEWS_FACT, 5000) == 5000
+        assert arrange(rows, M.ORDERS_REVIEWS_FACT, 5000).rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+        large = arrange(rows, M.ORDERS_REVIEWS_FACT, 2 * ROWS_PER_TASK)
+        tasks = large.select("review_creation_date", F.spark_partition_id()).distinct().groupBy("review_creation_date").count()
+        assert min(r["count"] for r in tasks.collect()) > 1
+    spark.catalog.refreshTable(name)
+    assert len(spark.table(name).inputFiles()) == 5 and spark.table(name).count() == 5000
+
+
 def test_a_payment_lookup_leaves_the_session_as_it_was(spark, sf_small):
     setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
     before = spark.conf.get(setting)

@@ -433,7 +433,7 @@ class MartBuilder:
 
     def _clear_scratch(self, table: str) -> None:
         """Remove what this builder itself wrote to scratch for a table."""
-        for made in [m for m in self._made if m[0] == table]:
+        for made in [m for m in self._made.copy() if m[0] == table]:
             remove_folder(self.spark, made[1])
             self._made.discard(made)
 

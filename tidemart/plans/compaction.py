@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import copy
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemart.plans.build import MartBuilder
 from tidemart.plans.models import MODELS, Model
 from tidemart.sources.tables import table_columns
-from tidemart.sources.warehouse import Warehouse
+from tidemart.sources.warehouse import Warehouse, session_conf
 
 TARGET_BYTES = 128 << 20
 REPORT_SCHEMA = "table_name string, row_count long, partitions long, files_before long, files_after long"
@@ -62,5 +63,9 @@ def compact_table(builder: MartBuilder, model: Model, target_bytes: int = TARGET
 def compact_mart(wh: Warehouse, run_ts: datetime, target_bytes: int = TARGET_BYTES) -> DataFrame:
     """Merge the small files of all partitioned facts; rows, partitions and files per table."""
     builder = MartBuilder(wh, run_ts, run_kind="compact")
-    report = [compact_table(builder, m, target_bytes) for m in MODELS if m.layout.partition]
+    # Folders are listed by one task per core; by default each of a thousand days would get its own.
+    cores = str(wh.spark.sparkContext.defaultParallelism)
+    listing = session_conf(wh.spark, **{"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+    with listing, ThreadPoolExecutor(max_workers=builder.parallelism) as pool:
+        report = list(pool.map(lambda m: compact_table(builder, m, target_bytes), [m for m in MODELS if m.layout.partition]))
     return wh.spark.createDataFrame(report, REPORT_SCHEMA)

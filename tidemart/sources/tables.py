@@ -1,7 +1,9 @@
 """Writing mart tables with their declared layout.
 
 * partitioned tables (by a date, or by the UTC day of a timestamp through a
-  helper column) are range-distributed on (partition, cluster columns), so a
+  helper column) get one file per partition from a write that is small enough
+  for any partition to suit one task, since tiny files cost more than their
+  rows; larger writes are range-distributed on (partition, cluster columns), so a
   busy day is split over several tasks while each file still covers a narrow
   range of the clustering columns;
 * bucketed tables are hash-distributed into their bucket count, so a write adds
@@ -66,6 +68,10 @@ def arrange(df: DataFrame, model: Model, rows: int, bucket_count: int | None = N
     order = ([layout.partition] if layout.partition else []) + list(layout.cluster_by)
     if order:
         n = write_parallelism(df.sparkSession, rows)
+        if layout.partition and rows <= ROWS_PER_TASK:
+            # Starting a task takes longer than writing a few small files.
+            n = min(n, 2 * df.sparkSession.sparkContext.defaultParallelism)
+            return df.repartition(n, layout.partition).sortWithinPartitions(*order)
         return df.repartitionByRange(n, *order, *model.key).sortWithinPartitions(*order)
     return df
 
